@@ -24,10 +24,25 @@ def stream_home(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_dir(spark)}/dutyframe-streams/{job}/{digest}"
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isDirectory()
+
+
 def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over a Parquet dataset, with the schema taken from the files."""
+    """A file stream over a Parquet dataset, with the schema taken from the files.
+
+    A dataset is normally a folder that new part files land in; a table
+    stored as one file is streamed from its folder, filtered to that name.
+    """
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _run(stream_writer, checkpoint: str):
