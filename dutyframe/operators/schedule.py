@@ -381,9 +381,12 @@ def schedule_overlaps(schedule: DataFrame) -> DataFrame:
     """Pairs of rows of one year file and line whose [begin, end) intervals overlap.
 
     A self-join on (schedule_year, hts8): a line has a handful of rows per
-    year, so the join grows linearly with the schedule.
+    year, so the join grows linearly with the schedule.  Identical rows are
+    first counted, not compared with each other: a row delivered twice
+    overlaps its copy over its whole interval.
     """
     rows = with_dates(schedule).where(F.col("begin_date").isNotNull() & F.col("end_date").isNotNull())
+    rows = rows.groupBy(*schedule.columns, "begin_date", "end_date").agg(F.count("*").alias("_copies"))
     rows = rows.withColumn("_rid", F.xxhash64(*[F.col(c) for c in schedule.columns]))
     a = rows.select("schedule_year", "hts8", F.col("_rid").alias("r1"), F.col("begin_date").alias("b1"), F.col("end_date").alias("e1"))
     b = rows.select("schedule_year", "hts8", F.col("_rid").alias("r2"), F.col("begin_date").alias("b2"), F.col("end_date").alias("e2"))
@@ -394,8 +397,13 @@ def schedule_overlaps(schedule: DataFrame) -> DataFrame:
         & ((F.col("b1") < F.col("b2")) | ((F.col("b1") == F.col("b2")) & (F.col("r1") < F.col("r2"))))
     )
     days = F.datediff(F.least("e1", "e2"), F.greatest("b1", "b2"))
-    return pairs.groupBy("schedule_year", "hts8", F.col("b1").alias("begin_1"), F.col("b2").alias("begin_2")).agg(
-        F.max(days).alias("overlap_days")
+    copies = rows.where(F.col("_copies") > 1).select(
+        "schedule_year", "hts8", F.col("begin_date").alias("b1"), F.col("begin_date").alias("b2"),
+        F.datediff("end_date", "begin_date").alias("_days"),
+    )
+    both = pairs.select("schedule_year", "hts8", "b1", "b2", days.alias("_days")).unionByName(copies)
+    return both.groupBy("schedule_year", "hts8", F.col("b1").alias("begin_1"), F.col("b2").alias("begin_2")).agg(
+        F.max("_days").alias("overlap_days")
     )
 
 
