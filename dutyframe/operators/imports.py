@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dutyframe.functions.codes import hts10_text
-from dutyframe.operators.quantiles import exact_median
+from dutyframe.operators.quantiles import exact_median, exact_medians
 
 VALUE_COLUMNS = ("gen_qy1_yr", "gen_qy2_yr", "dut_val_yr", "gen_val_yr", "con_val_yr")
 
@@ -57,14 +57,15 @@ def window_unit_values(imports: DataFrame, start_year: int, n_years: int = 3) ->
 
 
 def median_unit_values(imports: DataFrame, start_year: int = 2010, n_years: int = 3) -> DataFrame:
-    """Exact pooled median unit value per HTS8 line and quantity slot over the window."""
+    """Exact pooled median unit value per HTS8 line and quantity slot over the window.
+
+    Both slots and the record count come from one stacked pass over the
+    records, so the import table is scanned and de-duplicated once.
+    """
     rows = window_unit_values(imports, start_year, n_years)
-    lines = rows.groupBy("hts8").agg(F.count("*").alias("n_records"))
-    m1 = exact_median(rows, ["hts8"], "uv_q1", "median_uv_q1")
-    m2 = exact_median(rows, ["hts8"], "uv_q2", "median_uv_q2")
-    return lines.join(m1, "hts8", "left").join(m2, "hts8", "left").select(
-        "hts8", "median_uv_q1", "median_uv_q2", "n_records"
-    )
+    return exact_medians(
+        rows, ["hts8"], {"uv_q1": "median_uv_q1", "uv_q2": "median_uv_q2"}, count_alias="n_records"
+    ).select("hts8", "median_uv_q1", "median_uv_q2", F.col("n_records").cast("long").alias("n_records"))
 
 
 def approx_median_unit_values(

@@ -26,7 +26,7 @@ from dutyframe.operators import imports as imp
 from dutyframe.operators import measures as ms
 from dutyframe.operators import schedule as sch
 from dutyframe.operators.concordance import concordance_shares, harmonize_to_base
-from dutyframe.operators.quantiles import exact_median
+from dutyframe.operators.quantiles import exact_medians
 from dutyframe.operators.rollup import annualize, weighted_rollup
 
 UNIT_VALUE_START_YEAR = 2010
@@ -43,10 +43,7 @@ def build_unit_values(imports: DataFrame, schedule: DataFrame, start_year: int =
     quantity codes of the metadata year (default: the middle year)."""
     meta = meta_year if meta_year is not None else start_year + n_years // 2
     rows = imp.window_unit_values(imports, start_year, n_years)
-    lines = rows.select("hts8").dropDuplicates()
-    m1 = exact_median(rows, ["hts8"], "uv_q1", "m1")
-    m2 = exact_median(rows, ["hts8"], "uv_q2", "m2")
-    med = lines.join(m1, "hts8", "left").join(m2, "hts8", "left")
+    med = exact_medians(rows, ["hts8"], {"uv_q1": "m1", "uv_q2": "m2"})
     codes = schedule.where(F.col("schedule_year") == meta).select(
         pad_code("hts8", 8).alias("hts8"), "quantity_1_code", "quantity_2_code"
     ).dropDuplicates()
