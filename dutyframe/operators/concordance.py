@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dutyframe.operators.joins import broadcast_if_small
+
 from dutyframe.functions.codes import normalize_code
 
 BASE_VINTAGE = "HS2012"
@@ -122,22 +124,31 @@ def harmonize_to_base(df: DataFrame, keys, values, count_col: str, shares: DataF
     links where it is not null (sum x*share / sum share), and ``count_col`` is
     summed without shares.  Codes without a link drop.  ``keys`` are the other
     grouping columns (partner, quarter, ...).
+
+    One pass: HS2012 rows take their own code with share 1, so base and
+    restated rows go through the same join (the link table is broadcast
+    after a size check) and the same aggregate.  A group never mixes
+    vintages, because the vintage follows from the keys (the quarter).
     """
     keys = list(keys)
-    base = df.where(F.col(version_col) == BASE_VINTAGE).select(*keys, code_col, *values, count_col)
-    later = df.where(F.col(version_col) != BASE_VINTAGE)
-    s = shares.select(
+    links = shares.where(F.col("hs_version") != BASE_VINTAGE).select(
         F.col("hs_version").alias(version_col), F.col("hs6_from").alias(code_col), F.col("hs6_to").alias("_to"), "share"
     )
-    mapped = later.join(s, [version_col, code_col])
+    is_base = F.col(version_col) == BASE_VINTAGE
+    mapped = df.join(broadcast_if_small(links), [version_col, code_col], "left").where(
+        is_base | F.col("_to").isNotNull()
+    )
+    mapped = mapped.withColumn("_target", F.when(is_base, F.col(code_col)).otherwise(F.col("_to"))).withColumn(
+        "_w", F.when(is_base, F.lit(1.0)).otherwise(F.col("share"))
+    )
     aggs = []
     for v in values:
-        num = F.sum(F.col(v) * F.col("share"))
-        den = F.sum(F.when(F.col(v).isNotNull(), F.col("share")))
+        num = F.sum(F.col(v) * F.col("_w"))
+        den = F.sum(F.when(F.col(v).isNotNull(), F.col("_w")))
         aggs.append(F.when(den > 0, num / den).alias(v))
     aggs.append(F.sum(count_col).alias(count_col))
-    restated = mapped.groupBy(*keys, F.col("_to").alias(code_col)).agg(*aggs)
-    return base.unionByName(restated.select(*keys, code_col, *values, count_col))
+    out = mapped.groupBy(*keys, F.col("_target").alias(code_col)).agg(*aggs)
+    return out.select(*keys, code_col, *values, count_col)
 
 
 def vintage_families(concordance: DataFrame, max_rounds: int = 10_000) -> DataFrame:

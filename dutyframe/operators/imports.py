@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dutyframe.functions.codes import hts10_text
+from dutyframe.operators.joins import broadcast_if_small
 from dutyframe.operators.quantiles import exact_median, exact_medians
 
 VALUE_COLUMNS = ("gen_qy1_yr", "gen_qy2_yr", "dut_val_yr", "gen_val_yr", "con_val_yr")
@@ -128,8 +129,8 @@ def partner_year_totals(imports: DataFrame, partners: DataFrame) -> DataFrame:
     """Import value per (year, i_iso3); unknown or unmatched partners fall to i_iso3 null.
 
     Records are summed per (year, cty_code) before the partner lookup, so the
-    join sees one row per partner code and year.  The partner table is a fixed
-    dimension keyed by four-digit codes, at most 10,000 rows, so it is broadcast.
+    join sees one row per partner code and year.  The partner table is a
+    dimension keyed by partner code; it is broadcast after a size check.
     """
     rows = records_once(imports.select("record_id", "year", "cty_code", "gen_val_yr", "con_val_yr", "dut_val_yr"))
     per_code = rows.groupBy("year", "cty_code").agg(
@@ -139,7 +140,7 @@ def partner_year_totals(imports: DataFrame, partners: DataFrame) -> DataFrame:
         F.sum("dut_val_yr").alias("dut_val"),
     )
     dim = partners.select("cty_code", "i_iso3").where(F.col("cty_code").isNotNull()).dropDuplicates(["cty_code"])
-    joined = per_code.join(F.broadcast(dim), "cty_code", "left")
+    joined = per_code.join(broadcast_if_small(dim), "cty_code", "left")
     return joined.groupBy("year", "i_iso3").agg(
         F.sum("n_records").alias("n_records"),
         F.sum("gen_val").alias("gen_val"),

@@ -18,6 +18,7 @@ from dutyframe.functions.codes import normalize_code
 from dutyframe.functions.dates import parse_iso_date, vintage_at
 from dutyframe.functions.text import parse_decimal, squeeze, strip, unify_dashes
 from dutyframe.operators.concordance import bridge_paths, clean_tree
+from dutyframe.operators.joins import broadcast_if_small, spread_join
 
 CUTOFF = "2025-06-30"
 WILDCARDS = ("all", "all products", "all tariff lines")
@@ -262,7 +263,7 @@ def name_key(c) -> Column:
 def partner_name_index(partners: DataFrame) -> DataFrame:
     """(name_key, i_iso3) of partner rows with an ISO3 code: the lookup for names.
 
-    A fixed dimension (one row per partner code), broadcast wherever it is joined.
+    A dimension (one row per partner code), broadcast after a size check.
     """
     dim = partners.where(F.col("i_iso3").isNotNull()).select(name_key("i_name").alias("name_key"), "i_iso3")
     return dim.groupBy("name_key").agg(F.min("i_iso3").alias("i_iso3"))
@@ -270,7 +271,7 @@ def partner_name_index(partners: DataFrame) -> DataFrame:
 
 def resolve_partner_names(df: DataFrame, partners: DataFrame, col: str = "partner") -> DataFrame:
     """Attach i_iso3 to a partner-name column (null when nothing matches)."""
-    idx = F.broadcast(partner_name_index(partners))
+    idx = broadcast_if_small(partner_name_index(partners))
     return df.withColumn("name_key", name_key(col)).join(idx, "name_key", "left").drop("name_key")
 
 
@@ -426,30 +427,38 @@ def tree_lines(tree: DataFrame) -> DataFrame:
 LINE_COLUMNS = ("id", "partner", "quarter", "program", "effect", "rate_type", "rate_value", "frac_of_quarter", "hts8")
 
 
-def materialize_lines(rows: DataFrame, tree: DataFrame, concordance: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+def materialize_lines(rows: DataFrame, tree: DataFrame, concordance: DataFrame, cutoff: str = CUTOFF,
+                      distinct: bool = True) -> DataFrame:
     """HTS8 lines each measure row covers in each quarter's vintage, wildcards included.
 
-    Returns distinct (id, partner, quarter, program, effect, rate_type,
-    rate_value, frac_of_quarter, hts8).
+    Returns (id, partner, quarter, program, effect, rate_type, rate_value,
+    frac_of_quarter, hts8), distinct unless ``distinct`` is false.  The
+    reductions take per-measure maxima and distinct counts, which repeated
+    rows do not change, so they skip that shuffle.
     """
     q = quarter_rows(rows, cutoff)
     listed = q.where(~F.col("all_scope"))
     lines = row_lines_by_vintage(rows, tree, concordance).withColumnRenamed("vintage", "quarter_vintage")
     listed = listed.join(lines, ["_row", "quarter_vintage"]).select(*LINE_COLUMNS)
     wild = wildcard_quarter_lines(q.where(F.col("all_scope")), tree)
-    return listed.unionByName(wild.select(*LINE_COLUMNS)).dropDuplicates()
+    out = listed.unionByName(wild.select(*LINE_COLUMNS))
+    return out.dropDuplicates() if distinct else out
 
 
 def wildcard_quarter_lines(wild_quarters: DataFrame, tree: DataFrame) -> DataFrame:
     """Wildcard quarter rows crossed with every line of the quarter's vintage.
 
-    The quarter rows of wildcard measures are few (hand-coded rows x partners
-    x quarters); they are broadcast against the hash-spread tree lines so the
-    output is produced by many tasks.
+    The join key (the vintage) has three values, so it must not be a plain
+    shuffle join.  The quarter rows of wildcard measures (hand-coded rows x
+    partners x quarters) are broadcast against the hash-spread tree lines
+    when they are small; beyond that the lines are spread over buckets and
+    the quarter rows repeated per bucket, so the output is produced by many
+    tasks either way.
     """
     lines = tree_lines(tree)
-    w = F.broadcast(wild_quarters)
-    return lines.join(w, lines["vintage"] == w["quarter_vintage"]).drop(lines["vintage"])
+    buckets = max(1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    out = spread_join(lines, wild_quarters, "vintage", "quarter_vintage", "hts8", buckets)
+    return out.drop(lines["vintage"])
 
 
 def materialized_lines(raw: DataFrame, tree: DataFrame, concordance: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
@@ -461,7 +470,8 @@ def wildcard_lines(raw: DataFrame, tree: DataFrame, cutoff: str = CUTOFF) -> Dat
     """(id, quarter, hts8) for measures whose id has any all-products scope."""
     rows = measure_rows(raw)
     wild_ids = rows.where(F.col("all_scope")).select("id").dropDuplicates()
-    dated = rows.join(F.broadcast(wild_ids), "id").where(F.col("all_scope")).select("id", "start_date", "end_date")
+    # every row of a wildcard measure counts, whatever its own scope says
+    dated = rows.join(wild_ids, "id", "left_semi").select("id", "start_date", "end_date")
     q = explode_quarters(dated, cutoff).withColumn("quarter_vintage", vintage_at("quarter"))
     q = q.select("id", "quarter", "quarter_vintage").dropDuplicates()
     return wildcard_quarter_lines(q, tree).select("id", "quarter", "hts8").dropDuplicates()
@@ -526,19 +536,19 @@ def with_quarter_labels(df: DataFrame) -> DataFrame:
     return (
         df.withColumn("year", F.year("quarter"))
         .withColumn("qtr", F.quarter("quarter"))
-        .withColumn("yearq", F.format_string("%dQ%d", F.col("year"), F.col("qtr")))
+        .withColumn("yearq", F.concat(F.col("year").cast("string"), F.lit("Q"), F.col("qtr").cast("string")))
     )
 
 
 def measure_shifters(raw: DataFrame, tree: DataFrame, concordance: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """Surcharges per partner name, HTS8 line and quarter from the measures."""
     rows = measure_rows(raw)
-    lines = materialize_lines(shifter_rows(rows), tree, concordance, cutoff)
+    lines = materialize_lines(shifter_rows(rows), tree, concordance, cutoff, distinct=False)
     return with_quarter_labels(stack_shifters(lines))
 
 
 def measure_overrides(raw: DataFrame, tree: DataFrame, concordance: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """Override rate and share per partner name, HTS8 line and quarter from the measures."""
     rows = measure_rows(raw)
-    lines = materialize_lines(override_rows(rows), tree, concordance, cutoff)
+    lines = materialize_lines(override_rows(rows), tree, concordance, cutoff, distinct=False)
     return with_quarter_labels(blend_overrides(lines))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dutyframe.functions.codes import pad_code
 from dutyframe.functions.dates import parse_mdy_date, quarter_starts, to_date
 from dutyframe.functions.rates import STAND_IN_U1, STAND_IN_U2, ad_valorem_equivalent
+from dutyframe.operators.joins import broadcast_if_small
 
 RATE_SUFFIXES = ("rate_type_code", "ad_val_rate", "specific_rate", "other_rate")
 INDICATOR_SUFFIXES = ("_indicator", "_ind")
@@ -211,12 +212,12 @@ def preference_rates(snap: DataFrame, scheme_members: DataFrame, u1=STAND_IN_U1,
     """Lowest scheme rate per line and member partner; null rates drop.
 
     Memberships are a dimension of partners x schemes (a few hundred rows in
-    practice, bounded by the partner code space times the scheme count), so
-    they are broadcast to the per-line scheme rows.
+    practice), so after a size check they are broadcast to the per-line
+    scheme rows.
     """
     rates = scheme_rates(snap, u1, u2).where(F.col("rate").isNotNull())
     extra = [c for c in ("asof", "quarter") if c in rates.columns]
-    joined = rates.join(F.broadcast(members(scheme_members)), "indicator")
+    joined = rates.join(broadcast_if_small(members(scheme_members)), "indicator")
     return joined.groupBy(*extra, "hts8", "i_iso3").agg(F.min("rate").alias("pref_ave"))
 
 
@@ -247,15 +248,15 @@ def column2_rates(schedule: DataFrame, partners: DataFrame, first=PANEL_FIRST_QU
 def mfn_partner_grid(schedule: DataFrame, partners: DataFrame, asof="2020-01-01", chapters=("99",)) -> DataFrame:
     """Every line with a known MFN AVE at ``asof`` crossed with every partner.
 
-    The partner side is the fixed partner dimension (at most one row per
-    four-digit partner code), so the cross product is a broadcast nested loop
+    The partner side is the partner dimension (one row per partner code);
+    after a size check it is broadcast, so the cross product is a nested loop
     over the line rows, never a shuffle of the grid.
     """
     snap = drop_chapters(snapshot_at(schedule, asof), chapters)
     lines = snap.select("hts8", regime_ave(schedule, "mfn").alias("mfn_ave")).where(
         F.col("mfn_ave").isNotNull()
     ).dropDuplicates()
-    return lines.crossJoin(F.broadcast(partner_codes(partners))).select("hts8", "i_iso3", "mfn_ave")
+    return lines.crossJoin(broadcast_if_small(partner_codes(partners))).select("hts8", "i_iso3", "mfn_ave")
 
 
 def line_rates(snap: DataFrame, u1=STAND_IN_U1, u2=STAND_IN_U2, keys=("hts8",)) -> DataFrame:
@@ -278,7 +279,7 @@ def stand_in_baseline(schedule: DataFrame, partners: DataFrame, scheme_members:
     d = to_date(asof)
     snap = drop_chapters(snapshot_at(schedule, d), chapters)
     rates = line_rates(snap).where(F.col("mfn_ave").isNotNull())
-    grid = rates.crossJoin(F.broadcast(partner_codes(partners)))
+    grid = rates.crossJoin(broadcast_if_small(partner_codes(partners)))
     prefs = preference_rates(snap, scheme_members).drop("asof")
     col2_now = [iso for iso, year in listed if year <= d.year]
     out = grid.join(prefs, ["hts8", "i_iso3"], "left")

@@ -26,6 +26,7 @@ from dutyframe.operators import imports as imp
 from dutyframe.operators import measures as ms
 from dutyframe.operators import schedule as sch
 from dutyframe.operators.concordance import concordance_shares, harmonize_to_base
+from dutyframe.operators.joins import broadcast_if_small
 from dutyframe.operators.quantiles import exact_medians
 from dutyframe.operators.rollup import annualize, weighted_rollup
 
@@ -110,8 +111,7 @@ def quarter_line_rates(schedule: DataFrame, unit_values: DataFrame | None, first
 def partner_schemes(partners: DataFrame, scheme_members: DataFrame) -> DataFrame:
     """(i_iso3, schemes): each partner with the indicator values of its schemes.
 
-    The partner dimension is fixed (one row per partner code), so this table
-    is broadcast into the grid.
+    One row per partner code; it is broadcast into the grid after a size check.
     """
     iso = sch.partner_codes(partners)
     mem = sch.members(scheme_members).groupBy("i_iso3").agg(F.collect_set("indicator").alias("schemes"))
@@ -119,17 +119,22 @@ def partner_schemes(partners: DataFrame, scheme_members: DataFrame) -> DataFrame
     return out.withColumn("schemes", F.coalesce("schemes", F.array().cast("array<string>")))
 
 
-def build_baseline(schedule: DataFrame, unit_values: DataFrame | None, partners: DataFrame,
-                   scheme_members: DataFrame, first=sch.PANEL_FIRST_QUARTER, last=sch.PANEL_LAST_QUARTER,
-                   listed=sch.COLUMN2_PARTNERS) -> DataFrame:
-    """Schedule-based applied AVE per quarter, line and partner.
+def baseline_lines(schedule: DataFrame, unit_values: DataFrame | None, first=sch.PANEL_FIRST_QUARTER,
+                   last=sch.PANEL_LAST_QUARTER) -> DataFrame:
+    """Per (quarter, hts8) rates of the lines that stay in the panel (known MFN AVE)."""
+    return quarter_line_rates(schedule, unit_values, first, last).where(F.col("mfn_ave").isNotNull())
+
+
+def expand_to_partners(lines: DataFrame, partners: DataFrame, scheme_members: DataFrame,
+                       listed=sch.COLUMN2_PARTNERS) -> DataFrame:
+    """Cross per-line rates with every partner and choose the schedule rate.
 
-    Lines whose MFN AVE is null leave the panel.  Column-2 partners (from
-    their first listed year) get the column-2 AVE even when null; the others
-    get the smaller of MFN and their best preference.
+    Column-2 partners (from their first listed year) get the column-2 AVE
+    even when null; the others get the smaller of MFN and their best
+    preference.  The partner side is broadcast after a size check, so the
+    grid is generated where the line rows are and never shuffled.
     """
-    lines = quarter_line_rates(schedule, unit_values, first, last).where(F.col("mfn_ave").isNotNull())
-    who = F.broadcast(partner_schemes(partners, scheme_members))
+    who = broadcast_if_small(partner_schemes(partners, scheme_members))
     grid = lines.crossJoin(who)
     pref = F.array_min(
         F.transform(
@@ -142,9 +147,20 @@ def build_baseline(schedule: DataFrame, unit_values: DataFrame | None, partners:
         col2_from = F.when(F.col("i_iso3") == iso, F.lit(year)).otherwise(col2_from)
     is_col2 = F.coalesce(F.year("quarter") >= col2_from, F.lit(False))
     out = grid.withColumn("pref_ave", pref)
-    out = out.withColumn(
+    return out.withColumn(
         "applied_ave", F.when(is_col2, F.col("col2_ave")).otherwise(F.least("mfn_ave", "pref_ave"))
     )
+
+
+def build_baseline(schedule: DataFrame, unit_values: DataFrame | None, partners: DataFrame,
+                   scheme_members: DataFrame, first=sch.PANEL_FIRST_QUARTER, last=sch.PANEL_LAST_QUARTER,
+                   listed=sch.COLUMN2_PARTNERS) -> DataFrame:
+    """Schedule-based applied AVE per quarter, line and partner.
+
+    Lines whose MFN AVE is null leave the panel.
+    """
+    lines = baseline_lines(schedule, unit_values, first, last)
+    out = expand_to_partners(lines, partners, scheme_members, listed)
     return ms.with_quarter_labels(out).select(
         "year", "qtr", "yearq", "quarter", "i_iso3", "hts8", "applied_ave", "mfn_ave", "pref_ave", "col2_ave"
     )
@@ -162,11 +178,11 @@ def build_adjustments(measures: DataFrame, tree: DataFrame, concordance: DataFra
     names of one partner blend into one row.  Unresolved names drop.
     """
     rows = ms.measure_rows(measures)
-    shift_lines = ms.materialize_lines(ms.shifter_rows(rows), tree, concordance, cutoff)
+    shift_lines = ms.materialize_lines(ms.shifter_rows(rows), tree, concordance, cutoff, distinct=False)
     by_name = ms.stack_shifters(shift_lines)
     shifters = ms.resolve_partner_names(by_name, partners).where(F.col("i_iso3").isNotNull())
     shifters = shifters.groupBy("i_iso3", "hts8", "quarter").agg(F.sum("shifter_adval").alias("shifter_adval"))
-    ov_lines = ms.materialize_lines(ms.override_rows(rows), tree, concordance, cutoff)
+    ov_lines = ms.materialize_lines(ms.override_rows(rows), tree, concordance, cutoff, distinct=False)
     ov_lines = ms.resolve_partner_names(ov_lines, partners).where(F.col("i_iso3").isNotNull())
     overrides = ms.blend_overrides(ov_lines.drop("partner"), partner="i_iso3")
     overrides = overrides.withColumn("ov_share", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("ov_share"))))
@@ -187,12 +203,41 @@ def blend_final_rate(df: DataFrame) -> DataFrame:
     )
 
 
-def build_hts8_panel(baseline: DataFrame, shifters: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Quarterly applied tariff per partner and HTS8 line."""
+def adjustments_by_line(shifters: DataFrame, overrides: DataFrame) -> DataFrame:
+    """(quarter, hts8, adj): each line's surcharges and overrides as a map from ISO3 code.
+
+    A map holds at most one entry per partner code, so its size is bounded
+    by the partner dimension.  Attaching it per line lets the panel look a
+    partner's adjustment up in place instead of shuffling the whole
+    lines x partners grid to join it.
+    """
     keys = ["i_iso3", "hts8", "quarter"]
-    base = baseline.withColumnRenamed("applied_ave", "schedule_ave")
-    out = base.join(shifters, keys, "left").join(overrides, keys, "left")
-    return blend_final_rate(out).select(
+    both = shifters.select(*keys, "shifter_adval").join(overrides.select(*keys, "ov_share", "ov_rate"), keys, "full")
+    entry = F.struct("i_iso3", F.struct("shifter_adval", "ov_share", "ov_rate").alias("a"))
+    return both.where(F.col("i_iso3").isNotNull()).groupBy("quarter", "hts8").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("adj")
+    )
+
+
+def build_hts8_panel(lines: DataFrame, partners: DataFrame, scheme_members: DataFrame, adjustments: DataFrame,
+                     listed=sch.COLUMN2_PARTNERS) -> DataFrame:
+    """Quarterly applied tariff per partner and HTS8 line.
+
+    The schedule rate is the baseline; surcharges add to it; an override
+    replaces its share of the quarter.  ``adjustments`` is the per-line table
+    of ``adjustments_by_line``; it is joined to the line rows (one row per
+    quarter and line) before the partner cross.
+    """
+    with_adj = lines.join(adjustments, ["quarter", "hts8"], "left")
+    grid = expand_to_partners(with_adj, partners, scheme_members, listed)
+    a = F.try_element_at(F.col("adj"), F.col("i_iso3"))
+    out = grid.select(
+        "quarter", "i_iso3", "hts8", "mfn_ave", "pref_ave", "col2_ave",
+        F.col("applied_ave").alias("schedule_ave"),
+        a["shifter_adval"].alias("shifter_adval"), a["ov_share"].alias("ov_share"), a["ov_rate"].alias("ov_rate"),
+    )
+    out = ms.with_quarter_labels(blend_final_rate(out))
+    return out.select(
         "year", "qtr", "yearq", "quarter", "i_iso3", "hts8", "applied_ave", "schedule_ave",
         "mfn_ave", "pref_ave", "col2_ave",
     )

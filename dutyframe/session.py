@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -41,3 +41,14 @@ def shared_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return value.rstrip("/")
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables that a long plan reuses: later stages
+    read the checkpoint instead of re-planning and, after a lost executor,
+    recomputing everything upstream.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -13,7 +13,7 @@ from dutyframe.operators import interventions as iv
 from dutyframe.operators import notices as nt
 from dutyframe.session import shared_dir
 from dutyframe.sources.tables import table_path
-from dutyframe.streaming.tables import commit_version, read_latest, upsert_latest
+from dutyframe.streaming.tables import commit_delta, commit_version, compact, pending_deltas, read_latest, read_upserted
 
 STREAM_TITLE_PHRASES = ("Reclassification", "Import tariff changes in")
 
@@ -52,16 +52,22 @@ def _run(stream_writer, checkpoint: str):
         raise RuntimeError(str(q.exception()))
 
 
-def upsert_stream(spark: SparkSession, stream: DataFrame, home: str, key: str, order: str, schema) -> DataFrame:
-    """Merge every micro-batch into a versioned table by ``key``; return the table."""
+def upsert_stream(spark: SparkSession, stream: DataFrame, home: str, key: str, order: str, schema,
+                  compact_every: int = 16) -> DataFrame:
+    """Merge every micro-batch into an upsert table by ``key``; return the current table.
+
+    A batch writes only its own rows (a delta), so its cost follows the batch,
+    not the table; every ``compact_every`` deltas are folded into a new base.
+    """
     table = f"{home}/table"
 
     def merge(batch: DataFrame, batch_id: int):
-        current = read_latest(batch.sparkSession, table, schema)
-        commit_version(upsert_latest(current, batch, key, order), table, batch_id)
+        commit_delta(batch, table, batch_id, key, order)
+        if pending_deltas(batch.sparkSession, table) >= compact_every:
+            compact(batch.sparkSession, table, schema, key, order)
 
     _run(stream.writeStream.foreachBatch(merge), f"{home}/checkpoint")
-    return read_latest(spark, table, schema)
+    return read_upserted(spark, table, schema, key, order)
 
 
 def complete_stream(spark: SparkSession, result: DataFrame, home: str) -> DataFrame:
