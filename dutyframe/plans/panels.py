@@ -109,20 +109,20 @@ def quarter_line_rates(schedule: DataFrame, unit_values: DataFrame | None, first
 
 
 def partner_schemes(partners: DataFrame, scheme_members: DataFrame) -> DataFrame:
-    """(i_iso3, schemes): each partner with the indicator values of its schemes.
+    """(i_iso3, schemes, scheme_set): each partner with the sorted indicator values of its schemes.
 
-    One row per partner code; it is broadcast into the grid after a size check.
+    ``scheme_set`` is the same list as one text key; partners with equal
+    memberships share it.  One row per partner code.
     """
     iso = sch.partner_codes(partners)
-    mem = sch.members(scheme_members).groupBy("i_iso3").agg(F.collect_set("indicator").alias("schemes"))
+    mem = sch.members(scheme_members).groupBy("i_iso3").agg(F.array_sort(F.collect_set("indicator")).alias("schemes"))
     out = iso.join(mem, "i_iso3", "left")
-    return out.withColumn("schemes", F.coalesce("schemes", F.array().cast("array<string>")))
+    out = out.withColumn("schemes", F.coalesce("schemes", F.array().cast("array<string>")))
+    return out.withColumn("scheme_set", F.concat_ws(SET_SEPARATOR, "schemes"))
 
 
-def baseline_lines(schedule: DataFrame, unit_values: DataFrame | None, first=sch.PANEL_FIRST_QUARTER,
-                   last=sch.PANEL_LAST_QUARTER) -> DataFrame:
-    """Per (quarter, hts8) rates of the lines that stay in the panel (known MFN AVE)."""
-    return quarter_line_rates(schedule, unit_values, first, last).where(F.col("mfn_ave").isNotNull())
+# Joins indicator values into one membership key; no indicator contains it.
+SET_SEPARATOR = "\u0001"
 
 
 def expand_to_partners(lines: DataFrame, partners: DataFrame, scheme_members: DataFrame,
@@ -131,23 +131,28 @@ def expand_to_partners(lines: DataFrame, partners: DataFrame, scheme_members: Da
 
     Column-2 partners (from their first listed year) get the column-2 AVE
     even when null; the others get the smaller of MFN and their best
-    preference.  The partner side is broadcast after a size check, so the
-    grid is generated where the line rows are and never shuffled.
+    preference.  The best preference depends only on the line and the
+    partner's set of schemes, so it is computed once per line and distinct
+    scheme set (far fewer than partners) and then fanned out to the partners
+    of that set by a broadcast hash join.  Both small sides are broadcast
+    after a size check, so the grid is generated where the line rows are and
+    never shuffled.
     """
-    who = broadcast_if_small(partner_schemes(partners, scheme_members))
-    grid = lines.crossJoin(who)
+    who = partner_schemes(partners, scheme_members)
+    sets = broadcast_if_small(who.select("scheme_set", "schemes").dropDuplicates(["scheme_set"]))
     pref = F.array_min(
         F.transform(
             F.filter("scheme_rates", lambda s: F.array_contains(F.col("schemes"), s["indicator"])),
             lambda s: s["rate"],
         )
     )
+    per_set = lines.crossJoin(sets).withColumn("pref_ave", pref).drop("schemes", "scheme_rates")
+    grid = per_set.join(broadcast_if_small(who.select("scheme_set", "i_iso3")), "scheme_set").drop("scheme_set")
     col2_from = F.lit(None).cast("int")
     for iso, year in listed:
         col2_from = F.when(F.col("i_iso3") == iso, F.lit(year)).otherwise(col2_from)
     is_col2 = F.coalesce(F.year("quarter") >= col2_from, F.lit(False))
-    out = grid.withColumn("pref_ave", pref)
-    return out.withColumn(
+    return grid.withColumn(
         "applied_ave", F.when(is_col2, F.col("col2_ave")).otherwise(F.least("mfn_ave", "pref_ave"))
     )
 
