@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dutyframe.operators.joins import broadcast_if_small
+from dutyframe.session import shared_dir
 
 from dutyframe.functions.codes import normalize_code
 
@@ -116,7 +117,7 @@ def chain_vs_direct(concordance: DataFrame, correlation: DataFrame) -> DataFrame
 
 
 def harmonize_to_base(df: DataFrame, keys, values, count_col: str, shares: DataFrame,
-                      version_col: str = "hs_version", code_col: str = "hs6") -> DataFrame:
+                      version_col: str = "hs_version", code_col: str = "hs6", base_unique: bool = False) -> DataFrame:
     """Restate per-HS6 values in HS2012 codes.
 
     HS2012 rows keep their code.  Rows of later vintages fan out over the
@@ -125,28 +126,36 @@ def harmonize_to_base(df: DataFrame, keys, values, count_col: str, shares: DataF
     summed without shares.  Codes without a link drop.  ``keys`` are the other
     grouping columns (partner, quarter, ...).
 
-    One pass: HS2012 rows take their own code with share 1, so base and
-    restated rows go through the same join (the link table is broadcast
-    after a size check) and the same aggregate.  A group never mixes
-    vintages, because the vintage follows from the keys (the quarter).
+    HS2012 rows take their own code with share 1 and go through the same join
+    (the link table is broadcast after a size check) and aggregate as the
+    restated rows.  A group never mixes vintages, because the vintage follows
+    from the keys (the quarter).  With ``base_unique`` the caller promises one
+    HS2012 row per (keys, code); such a row is its own result, so HS2012 rows
+    skip the aggregate and its shuffle.
     """
     keys = list(keys)
     links = shares.where(F.col("hs_version") != BASE_VINTAGE).select(
         F.col("hs_version").alias(version_col), F.col("hs6_from").alias(code_col), F.col("hs6_to").alias("_to"), "share"
     )
     is_base = F.col(version_col) == BASE_VINTAGE
-    mapped = df.join(broadcast_if_small(links), [version_col, code_col], "left").where(
-        is_base | F.col("_to").isNotNull()
-    )
-    mapped = mapped.withColumn("_target", F.when(is_base, F.col(code_col)).otherwise(F.col("_to"))).withColumn(
-        "_w", F.when(is_base, F.lit(1.0)).otherwise(F.col("share"))
-    )
     aggs = []
     for v in values:
         num = F.sum(F.col(v) * F.col("_w"))
         den = F.sum(F.when(F.col(v).isNotNull(), F.col("_w")))
         aggs.append(F.when(den > 0, num / den).alias(v))
     aggs.append(F.sum(count_col).alias(count_col))
+    if base_unique:
+        base = df.where(is_base).select(*keys, code_col, *values, count_col)
+        later = df.where(~is_base).join(broadcast_if_small(links), [version_col, code_col])
+        later = later.withColumn("_w", F.col("share"))
+        out = later.groupBy(*keys, F.col("_to").alias(code_col)).agg(*aggs)
+        return base.unionByName(out.select(*keys, code_col, *values, count_col))
+    mapped = df.join(broadcast_if_small(links), [version_col, code_col], "left").where(
+        is_base | F.col("_to").isNotNull()
+    )
+    mapped = mapped.withColumn("_target", F.when(is_base, F.col(code_col)).otherwise(F.col("_to"))).withColumn(
+        "_w", F.when(is_base, F.lit(1.0)).otherwise(F.col("share"))
+    )
     out = mapped.groupBy(*keys, F.col("_target").alias(code_col)).agg(*aggs)
     return out.select(*keys, code_col, *values, count_col)
 
@@ -160,6 +169,7 @@ def vintage_families(concordance: DataFrame, max_rounds: int = 10_000) -> DataFr
     aggregate over the edge list; rounds are checkpointed so the lineage stays
     short.  The loop runs until the labels are stable.
     """
+    shared_dir(concordance.sparkSession)
     links = clean_concordance(concordance)
     a = F.concat_ws(":", "from_vintage", "hs6_from")
     b = F.concat_ws(":", "to_vintage", "hs6_to")

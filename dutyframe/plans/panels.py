@@ -230,27 +230,34 @@ def adjustments_by_line(shifters: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
-def build_hts8_panel(lines: DataFrame, partners: DataFrame, scheme_members: DataFrame, adjustments: DataFrame,
-                     listed=sch.COLUMN2_PARTNERS) -> DataFrame:
+def attach_adjustments(lines: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Left-join the per-line adjustment maps of ``adjustments_by_line`` to the line rows."""
+    return lines.join(adjustments, ["quarter", "hts8"], "left")
+
+
+def build_hts8_panel(lines: DataFrame, partners: DataFrame, scheme_members: DataFrame,
+                     adjustments: DataFrame | None, listed=sch.COLUMN2_PARTNERS, keep=()) -> DataFrame:
     """Quarterly applied tariff per partner and HTS8 line.
 
     The schedule rate is the baseline; surcharges add to it; an override
     replaces its share of the quarter.  ``adjustments`` is the per-line table
     of ``adjustments_by_line``; it is joined to the line rows (one row per
-    quarter and line) before the partner cross.
+    quarter and line) before the partner cross.  Pass None when the line rows
+    already carry it.  ``keep`` names further line columns to carry into the
+    output unchanged (and with them the line rows' partitioning).
     """
-    with_adj = lines.join(adjustments, ["quarter", "hts8"], "left")
+    with_adj = lines if adjustments is None else attach_adjustments(lines, adjustments)
     grid = expand_to_partners(with_adj, partners, scheme_members, listed)
     a = F.try_element_at(F.col("adj"), F.col("i_iso3"))
     out = grid.select(
-        "quarter", "i_iso3", "hts8", "mfn_ave", "pref_ave", "col2_ave",
+        "quarter", "i_iso3", "hts8", *keep, "mfn_ave", "pref_ave", "col2_ave",
         F.col("applied_ave").alias("schedule_ave"),
         a["shifter_adval"].alias("shifter_adval"), a["ov_share"].alias("ov_share"), a["ov_rate"].alias("ov_rate"),
     )
     out = ms.with_quarter_labels(blend_final_rate(out))
     return out.select(
         "year", "qtr", "yearq", "quarter", "i_iso3", "hts8", "applied_ave", "schedule_ave",
-        "mfn_ave", "pref_ave", "col2_ave",
+        "mfn_ave", "pref_ave", "col2_ave", *keep,
     )
 
 
@@ -259,16 +266,33 @@ def build_hts8_panel(lines: DataFrame, partners: DataFrame, scheme_members: Data
 HS6_VALUES = ("tariff_weighted", "schedule_weighted", "tariff_simple", "schedule_simple")
 
 
-def build_hs6_panel(hts8_panel: DataFrame, weights: DataFrame, correlation: DataFrame) -> DataFrame:
-    """Trade-weighted and simple mean tariffs per partner, HS6 (in HS2012 codes) and quarter.
+def hs6_line_rows(lines: DataFrame, weights: DataFrame) -> DataFrame:
+    """Line rows for the HS6 panel: each (quarter, hts8) row with its HS6 code
+    and trade weight, hash-partitioned by (quarter, hs6).
 
-    Weights are renormalised to lines with an applied rate and a weight; the
-    weighted schedule mean uses the same denominator.  Later vintages are
-    restated in HS2012 codes through share-weighted direct links.
+    The line rows are small next to the grid.  Clustering them by the
+    roll-up's group keys puts every line of an HS6 group, and so every grid
+    row the partner cross makes from them, in one task: the roll-up then
+    aggregates the grid where it is generated and the grid is never shuffled.
     """
     w = weights.select("hs6", "hts8", "s_h8_in_h6").dropDuplicates(["hs6", "hts8"])
-    rows = hts8_panel.withColumn("hs6", F.substring("hts8", 1, 6)).join(w, ["hs6", "hts8"], "left")
-    rows = rows.withColumn("hs_version", vintage_at("quarter"))
+    rows = lines.withColumn("hs6", F.substring("hts8", 1, 6))
+    rows = rows.join(broadcast_if_small(w), ["hs6", "hts8"], "left")
+    return rows.repartition("quarter", "hs6")
+
+
+def build_hs6_panel(line_rows: DataFrame, partners: DataFrame, scheme_members: DataFrame,
+                    correlation: DataFrame, listed=sch.COLUMN2_PARTNERS) -> DataFrame:
+    """Trade-weighted and simple mean tariffs per partner, HS6 (in HS2012 codes) and quarter.
+
+    ``line_rows`` come from ``hs6_line_rows`` over lines that carry their
+    adjustment maps.  Weights are renormalised to lines with an applied rate
+    and a weight; the weighted schedule mean uses the same denominator.
+    Later vintages are restated in HS2012 codes through share-weighted direct
+    links.
+    """
+    grid = build_hts8_panel(line_rows, partners, scheme_members, None, listed, keep=("hs6", "s_h8_in_h6"))
+    rows = grid.withColumn("hs_version", vintage_at("quarter"))
     rolled = weighted_rollup(
         rows, ["i_iso3", "hs6", "hs_version", "quarter"],
         {"applied_ave": ("tariff_weighted", "tariff_simple"), "schedule_ave": ("schedule_weighted", "schedule_simple")},
@@ -276,7 +300,7 @@ def build_hs6_panel(hts8_panel: DataFrame, weights: DataFrame, correlation: Data
     )
     # Simple schedule mean skips null schedule rates on its own.
     shares = concordance_shares(correlation)
-    out = harmonize_to_base(rolled, ["i_iso3", "quarter"], list(HS6_VALUES), "n_hts8", shares)
+    out = harmonize_to_base(rolled, ["i_iso3", "quarter"], list(HS6_VALUES), "n_hts8", shares, base_unique=True)
     return ms.with_quarter_labels(out).select("i_iso3", "quarter", "year", "qtr", "hs6", *HS6_VALUES, "n_hts8")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -32,14 +34,19 @@ def build_session(master: str | None = None, app_name: str = "dutyframe", conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Streaming checkpoints and versioned upsert tables live under it.  The
-    setting is read from the session; it is never invented here.
+    Streaming checkpoints, versioned upsert tables and checkpointed
+    intermediates live under it.  The setting is read from the session.  Only
+    a local-mode session without the setting (a single machine, where every
+    task sees the same disk) gets a fresh scratch folder of its own; on a
+    cluster an unset folder is an error, never a machine-local guess.
     """
-    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    value = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        value = tempfile.mkdtemp(prefix="dutyframe-checkpoints-")
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
