@@ -41,3 +41,16 @@ def spread_join(big: DataFrame, other: DataFrame, big_key: str, other_key: str,
     o = other.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     joined = b.join(o, (b[big_key] == o[other_key]) & (b["_bucket"] == o["_bucket"]))
     return joined.drop(b["_bucket"]).drop(o["_bucket"])
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """``df`` hash-partitioned by ``cols`` into ``spark.sql.shuffle.partitions`` parts.
+
+    Meant for the small input of a join that multiplies rows (a line row
+    becomes one row per partner, a measure row one row per line).  Adaptive
+    execution merges partitions by their input size, so such an input would
+    land in a few partitions and the multiplied output would be produced by a
+    few tasks.  A repartition to a fixed count is kept as asked.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)

@@ -18,7 +18,7 @@ from dutyframe.functions.codes import normalize_code
 from dutyframe.functions.dates import parse_iso_date, vintage_at
 from dutyframe.functions.text import parse_decimal, squeeze, strip, unify_dashes
 from dutyframe.operators.concordance import bridge_paths, clean_tree
-from dutyframe.operators.joins import broadcast_if_small, spread_join
+from dutyframe.operators.joins import broadcast_if_small, spread, spread_join
 
 CUTOFF = "2025-06-30"
 WILDCARDS = ("all", "all products", "all tariff lines")
@@ -421,7 +421,7 @@ def row_lines_by_vintage(rows: DataFrame, tree: DataFrame, concordance: DataFram
 def tree_lines(tree: DataFrame) -> DataFrame:
     """Distinct (vintage, hts8) of the tree, hash-spread so joins against it run wide."""
     lines = clean_tree(tree).select("vintage", "hts8").dropDuplicates()
-    return lines.repartition("hts8")
+    return spread(lines, "hts8")
 
 
 LINE_COLUMNS = ("id", "partner", "quarter", "program", "effect", "rate_type", "rate_value", "frac_of_quarter", "hts8")
@@ -439,6 +439,7 @@ def materialize_lines(rows: DataFrame, tree: DataFrame, concordance: DataFrame,
     q = quarter_rows(rows, cutoff)
     listed = q.where(~F.col("all_scope"))
     lines = row_lines_by_vintage(rows, tree, concordance).withColumnRenamed("vintage", "quarter_vintage")
+    lines = spread(lines, "_row", "hts8")
     listed = listed.join(lines, ["_row", "quarter_vintage"]).select(*LINE_COLUMNS)
     wild = wildcard_quarter_lines(q.where(F.col("all_scope")), tree)
     out = listed.unionByName(wild.select(*LINE_COLUMNS))
@@ -497,8 +498,11 @@ def stack_shifters(lines: DataFrame, partner: str = "partner") -> DataFrame:
     over ids, or 0 when any id is an exemption (for the whole quarter).  Per
     line: the sum over programs.  ``n_measures`` counts ids per program,
     exemptions included.
+
+    The rows are clustered once by (partner, quarter, hts8), a subset of every
+    level's keys, so the three levels aggregate without further shuffles.
     """
-    rows = shifter_rows(lines)
+    rows = spread(shifter_rows(lines), partner, "quarter", "hts8")
     per_id = rows.groupBy("id", partner, "quarter", "hts8", "program").agg(
         F.max(F.col("rate_value") * F.col("frac_of_quarter")).alias("c"),
         F.bool_or(F.col("effect") == "exemption").alias("x"),
@@ -517,9 +521,10 @@ def blend_overrides(lines: DataFrame, partner: str = "partner") -> DataFrame:
 
     Per measure id: max(rate x fraction) and max(fraction), independently.
     share = min(1, sum of fractions); rate = sum of rate contributions over the
-    uncapped sum of fractions.
+    uncapped sum of fractions.  Both levels run on one clustering by
+    (partner, quarter, hts8).
     """
-    rows = override_rows(lines)
+    rows = spread(override_rows(lines), partner, "quarter", "hts8")
     per_id = rows.groupBy("id", partner, "quarter", "hts8").agg(
         F.max(F.col("rate_value") * F.col("frac_of_quarter")).alias("r"),
         F.max("frac_of_quarter").alias("f"),

@@ -26,7 +26,7 @@ from dutyframe.operators import imports as imp
 from dutyframe.operators import measures as ms
 from dutyframe.operators import schedule as sch
 from dutyframe.operators.concordance import concordance_shares, harmonize_to_base
-from dutyframe.operators.joins import broadcast_if_small
+from dutyframe.operators.joins import broadcast_if_small, spread
 from dutyframe.operators.quantiles import exact_medians
 from dutyframe.operators.rollup import annualize, weighted_rollup
 
@@ -170,7 +170,7 @@ def build_baseline(schedule: DataFrame, unit_values: DataFrame | None, partners:
 
     Lines whose MFN AVE is null leave the panel.
     """
-    lines = baseline_lines(schedule, unit_values, first, last)
+    lines = spread(baseline_lines(schedule, unit_values, first, last), "quarter", "hts8")
     out = expand_to_partners(lines, partners, scheme_members, listed)
     return ms.with_quarter_labels(out).select(
         "year", "qtr", "yearq", "quarter", "i_iso3", "hts8", "applied_ave", "mfn_ave", "pref_ave", "col2_ave"
@@ -231,8 +231,13 @@ def adjustments_by_line(shifters: DataFrame, overrides: DataFrame) -> DataFrame:
 
 
 def attach_adjustments(lines: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """Left-join the per-line adjustment maps of ``adjustments_by_line`` to the line rows."""
-    return lines.join(adjustments, ["quarter", "hts8"], "left")
+    """Left-join the per-line adjustment maps of ``adjustments_by_line`` to the line rows.
+
+    Both sides are spread over a fixed number of partitions by the join key,
+    so the join needs no further shuffle and the partner cross that follows
+    runs in that many tasks.
+    """
+    return spread(lines, "quarter", "hts8").join(spread(adjustments, "quarter", "hts8"), ["quarter", "hts8"], "left")
 
 
 def build_hts8_panel(lines: DataFrame, partners: DataFrame, scheme_members: DataFrame,
@@ -278,7 +283,7 @@ def hs6_line_rows(lines: DataFrame, weights: DataFrame) -> DataFrame:
     w = weights.select("hs6", "hts8", "s_h8_in_h6").dropDuplicates(["hs6", "hts8"])
     rows = lines.withColumn("hs6", F.substring("hts8", 1, 6))
     rows = rows.join(broadcast_if_small(w), ["hs6", "hts8"], "left")
-    return rows.repartition("quarter", "hs6")
+    return spread(rows, "quarter", "hs6")
 
 
 def build_hs6_panel(line_rows: DataFrame, partners: DataFrame, scheme_members: DataFrame,
