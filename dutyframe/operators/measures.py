@@ -499,10 +499,11 @@ def stack_shifters(lines: DataFrame, partner: str = "partner") -> DataFrame:
     line: the sum over programs.  ``n_measures`` counts ids per program,
     exemptions included.
 
-    The rows are clustered once by (partner, quarter, hts8), a subset of every
-    level's keys, so the three levels aggregate without further shuffles.
+    The rows are clustered once by (quarter, hts8), a subset of every level's
+    keys (and of the per-line keys the panel aggregates by next), so the
+    levels aggregate without further shuffles.
     """
-    rows = spread(shifter_rows(lines), partner, "quarter", "hts8")
+    rows = spread(shifter_rows(lines), "quarter", "hts8")
     per_id = rows.groupBy("id", partner, "quarter", "hts8", "program").agg(
         F.max(F.col("rate_value") * F.col("frac_of_quarter")).alias("c"),
         F.bool_or(F.col("effect") == "exemption").alias("x"),
@@ -522,9 +523,9 @@ def blend_overrides(lines: DataFrame, partner: str = "partner") -> DataFrame:
     Per measure id: max(rate x fraction) and max(fraction), independently.
     share = min(1, sum of fractions); rate = sum of rate contributions over the
     uncapped sum of fractions.  Both levels run on one clustering by
-    (partner, quarter, hts8).
+    (quarter, hts8).
     """
-    rows = spread(override_rows(lines), partner, "quarter", "hts8")
+    rows = spread(override_rows(lines), "quarter", "hts8")
     per_id = rows.groupBy("id", partner, "quarter", "hts8").agg(
         F.max(F.col("rate_value") * F.col("frac_of_quarter")).alias("r"),
         F.max("frac_of_quarter").alias("f"),

@@ -29,6 +29,7 @@ from dutyframe.operators.concordance import concordance_shares, harmonize_to_bas
 from dutyframe.operators.joins import broadcast_if_small, spread
 from dutyframe.operators.quantiles import exact_medians
 from dutyframe.operators.rollup import annualize, weighted_rollup
+from dutyframe.session import durable
 
 UNIT_VALUE_START_YEAR = 2010
 WEIGHT_YEARS = (2012,)
@@ -188,7 +189,7 @@ def build_adjustments(measures: DataFrame, tree: DataFrame, concordance: DataFra
     codes and re-summed.  Override rows are resolved before blending, so two
     names of one partner blend into one row.  Unresolved names drop.
     """
-    rows = ms.measure_rows(measures)
+    rows = durable(ms.measure_rows(measures))
     shift_lines = ms.materialize_lines(ms.shifter_rows(rows), tree, concordance, cutoff, distinct=False)
     by_name = ms.stack_shifters(shift_lines)
     shifters = ms.resolve_partner_names(by_name, partners).where(F.col("i_iso3").isNotNull())
@@ -220,14 +221,21 @@ def adjustments_by_line(shifters: DataFrame, overrides: DataFrame) -> DataFrame:
     A map holds at most one entry per partner code, so its size is bounded
     by the partner dimension.  Attaching it per line lets the panel look a
     partner's adjustment up in place instead of shuffling the whole
-    lines x partners grid to join it.
+    lines x partners grid to join it.  Both inputs have one row per (i_iso3,
+    hts8, quarter); they are stacked and merged per key, which equals their
+    full outer join, and when both arrive clustered by (quarter, hts8) the
+    merge and the map build need no shuffle.
     """
     keys = ["i_iso3", "hts8", "quarter"]
-    both = shifters.select(*keys, "shifter_adval").join(overrides.select(*keys, "ov_share", "ov_rate"), keys, "full")
-    entry = F.struct("i_iso3", F.struct("shifter_adval", "ov_share", "ov_rate").alias("a"))
-    return both.where(F.col("i_iso3").isNotNull()).groupBy("quarter", "hts8").agg(
-        F.map_from_entries(F.collect_list(entry)).alias("adj")
+    none = F.lit(None).cast("double")
+    s = shifters.select(*keys, "shifter_adval", none.alias("ov_share"), none.alias("ov_rate"))
+    o = overrides.select(*keys, none.alias("shifter_adval"), "ov_share", "ov_rate")
+    both = s.unionByName(o).where(F.col("i_iso3").isNotNull()).groupBy("quarter", "hts8", "i_iso3").agg(
+        F.sum("shifter_adval").alias("shifter_adval"), F.max("ov_share").alias("ov_share"),
+        F.max("ov_rate").alias("ov_rate"),
     )
+    entry = F.struct("i_iso3", F.struct("shifter_adval", "ov_share", "ov_rate").alias("a"))
+    return both.groupBy("quarter", "hts8").agg(F.map_from_entries(F.collect_list(entry)).alias("adj"))
 
 
 def attach_adjustments(lines: DataFrame, adjustments: DataFrame) -> DataFrame:
