@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dutyframe.operators.joins import broadcast_if_small
+from dutyframe.operators.joins import broadcast_if_small, spread
 from dutyframe.session import shared_dir
 
 from dutyframe.functions.codes import normalize_code
@@ -117,7 +117,8 @@ def chain_vs_direct(concordance: DataFrame, correlation: DataFrame) -> DataFrame
 
 
 def harmonize_to_base(df: DataFrame, keys, values, count_col: str, shares: DataFrame,
-                      version_col: str = "hs_version", code_col: str = "hs6", base_unique: bool = False) -> DataFrame:
+                      version_col: str = "hs_version", code_col: str = "hs6", base_unique: bool = False,
+                      cluster=()) -> DataFrame:
     """Restate per-HS6 values in HS2012 codes.
 
     HS2012 rows keep their code.  Rows of later vintages fan out over the
@@ -131,7 +132,9 @@ def harmonize_to_base(df: DataFrame, keys, values, count_col: str, shares: DataF
     restated rows.  A group never mixes vintages, because the vintage follows
     from the keys (the quarter).  With ``base_unique`` the caller promises one
     HS2012 row per (keys, code); such a row is its own result, so HS2012 rows
-    skip the aggregate and its shuffle.
+    skip the aggregate and its shuffle, and the restated rows are clustered by
+    ``cluster`` (a subset of ``keys``) and their target code before their
+    aggregate, so that both parts leave with the same clustering.
     """
     keys = list(keys)
     links = shares.where(F.col("hs_version") != BASE_VINTAGE).select(
@@ -147,8 +150,10 @@ def harmonize_to_base(df: DataFrame, keys, values, count_col: str, shares: DataF
     if base_unique:
         base = df.where(is_base).select(*keys, code_col, *values, count_col)
         later = df.where(~is_base).join(broadcast_if_small(links), [version_col, code_col])
-        later = later.withColumn("_w", F.col("share"))
-        out = later.groupBy(*keys, F.col("_to").alias(code_col)).agg(*aggs)
+        later = later.drop(code_col).withColumnRenamed("_to", code_col).withColumn("_w", F.col("share"))
+        if cluster:
+            later = spread(later, *cluster, code_col)
+        out = later.groupBy(*keys, code_col).agg(*aggs)
         return base.unionByName(out.select(*keys, code_col, *values, count_col))
     mapped = df.join(broadcast_if_small(links), [version_col, code_col], "left").where(
         is_base | F.col("_to").isNotNull()

@@ -280,18 +280,20 @@ HS6_VALUES = ("tariff_weighted", "schedule_weighted", "tariff_simple", "schedule
 
 
 def hs6_line_rows(lines: DataFrame, weights: DataFrame) -> DataFrame:
-    """Line rows for the HS6 panel: each (quarter, hts8) row with its HS6 code
-    and trade weight, hash-partitioned by (quarter, hs6).
+    """Line rows for the HS6 panel: each (quarter, hts8) row with its HS6 code,
+    year and trade weight, hash-partitioned by (year, hs6).
 
-    The line rows are small next to the grid.  Clustering them by the
-    roll-up's group keys puts every line of an HS6 group, and so every grid
-    row the partner cross makes from them, in one task: the roll-up then
+    The line rows are small next to the grid.  Clustering them by a subset of
+    the roll-up's group keys puts every line of an HS6 group, and so every
+    grid row the partner cross makes from them, in one task: the roll-up then
     aggregates the grid where it is generated and the grid is never shuffled.
+    The year (not the quarter) is the cluster key so that the annual means of
+    the panel need no shuffle either.
     """
     w = weights.select("hs6", "hts8", "s_h8_in_h6").dropDuplicates(["hs6", "hts8"])
-    rows = lines.withColumn("hs6", F.substring("hts8", 1, 6))
+    rows = lines.withColumn("hs6", F.substring("hts8", 1, 6)).withColumn("_year", F.year("quarter"))
     rows = rows.join(broadcast_if_small(w), ["hs6", "hts8"], "left")
-    return spread(rows, "quarter", "hs6")
+    return spread(rows, "_year", "hs6")
 
 
 def build_hs6_panel(line_rows: DataFrame, partners: DataFrame, scheme_members: DataFrame,
@@ -302,19 +304,24 @@ def build_hs6_panel(line_rows: DataFrame, partners: DataFrame, scheme_members: D
     adjustment maps.  Weights are renormalised to lines with an applied rate
     and a weight; the weighted schedule mean uses the same denominator.
     Later vintages are restated in HS2012 codes through share-weighted direct
-    links.
+    links.  The output stays clustered by (year, hs6): HS2012 rows keep the
+    line rows' clustering and restated rows are shuffled by (year, target
+    code), since a year never spans two vintages.
     """
-    grid = build_hts8_panel(line_rows, partners, scheme_members, None, listed, keep=("hs6", "s_h8_in_h6"))
+    keep = ("hs6", "s_h8_in_h6", "_year")
+    grid = build_hts8_panel(line_rows, partners, scheme_members, None, listed, keep=keep)
     rows = grid.withColumn("hs_version", vintage_at("quarter"))
     rolled = weighted_rollup(
-        rows, ["i_iso3", "hs6", "hs_version", "quarter"],
+        rows, ["i_iso3", "hs6", "hs_version", "quarter", "_year"],
         {"applied_ave": ("tariff_weighted", "tariff_simple"), "schedule_ave": ("schedule_weighted", "schedule_simple")},
         basis="applied_ave",
     )
     # Simple schedule mean skips null schedule rates on its own.
     shares = concordance_shares(correlation)
-    out = harmonize_to_base(rolled, ["i_iso3", "quarter"], list(HS6_VALUES), "n_hts8", shares, base_unique=True)
-    return ms.with_quarter_labels(out).select("i_iso3", "quarter", "year", "qtr", "hs6", *HS6_VALUES, "n_hts8")
+    out = harmonize_to_base(rolled, ["i_iso3", "quarter", "_year"], list(HS6_VALUES), "n_hts8", shares,
+                            base_unique=True, cluster=("_year",))
+    out = out.withColumnRenamed("_year", "year").withColumn("qtr", F.quarter("quarter"))
+    return out.select("i_iso3", "quarter", "year", "qtr", "hs6", *HS6_VALUES, "n_hts8")
 
 
 def build_annual_hs6_panel(hs6_panel: DataFrame, first_year: int = 2013, last_year: int = 2024) -> DataFrame:
