@@ -33,3 +33,24 @@ def test_year_filter_reaches_the_scan(spark, data_dir):
     plan = _plan(JOBS["median_unit_values"](spark, os.path.join(data_dir, "sf0.001")))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "import_records" in line][0]
     assert "PushedFilters: [" in scan and "year" in scan.split("PushedFilters:")[1]
+
+
+def _lines_between(plan: str, first: str, then: str) -> list[str]:
+    lines = plan.splitlines()
+    start = next(i for i, line in enumerate(lines) if first in line)
+    stop = next(i for i, line in enumerate(lines) if i > start and then in line)
+    return lines[start:stop]
+
+
+def test_hs6_rollup_aggregates_the_grid_in_place(spark, data_dir):
+    plan = _plan(JOBS["hs6_panel"](spark, os.path.join(data_dir, "sf0.001")))
+    between = _lines_between(plan, "HashAggregate(keys=[i_iso3", "BroadcastNestedLoopJoin")
+    assert "hs_version" in between[0]
+    assert not any("Exchange" in line for line in between)
+
+
+def test_annual_means_need_no_shuffle(spark, data_dir):
+    plan = _plan(JOBS["annual_hs6_panel"](spark, os.path.join(data_dir, "sf0.001")))
+    between = _lines_between(plan, "HashAggregate(keys=[i_iso3", "Union")
+    assert "year" in between[0]
+    assert not any("Exchange" in line for line in between)
