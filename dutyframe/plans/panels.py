@@ -88,7 +88,9 @@ def quarter_line_rates(schedule: DataFrame, unit_values: DataFrame | None, first
     """Per (quarter, hts8): smallest MFN and column-2 AVE and the array of scheme rates."""
     spark = schedule.sparkSession
     cal = sch.quarter_calendar(spark, first, last).select("quarter", "schedule_year")
-    snap = sch.drop_chapters(sch.snapshots(schedule, cal, "quarter"), chapters)
+    # Each schedule row becomes one row per quarter it is in force; spread the
+    # (small) schedule first so that work does not stay in its few scan tasks.
+    snap = sch.drop_chapters(sch.snapshots(spread(schedule, "hts8"), cal, "quarter"), chapters)
     snap = attach_unit_values(snap, unit_values)
     u1, u2 = F.col("u1"), F.col("u2")
     regimes = set(sch.rate_regimes(schedule))
