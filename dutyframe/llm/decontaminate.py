@@ -90,7 +90,7 @@ def best_run(words: np.ndarray, passage: np.ndarray, shift: int, percent: int) -
     equal = words[low:high] == passage[low - shift : high - shift]
     total = np.concatenate([[0], np.cumsum(np.where(equal, 100 - percent, -percent))])
     gain = total - np.minimum.accumulate(total)
-    end = int(gain.argmax())
+    end = len(gain) - 1 - int(gain[::-1].argmax())
     start = int(total[: end + 1].argmin())
     return low + start, end - start, int(equal[start:end].sum())
 

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dutyframe.llm.byte_bpe import BytePairEncoding, decode_tokens, encode_texts, load_ranks
+from dutyframe.llm.chat_snapshots import format_chats
 from dutyframe.llm.decontaminate import contaminated
 from dutyframe.llm.ngram_join import jaccard_components
 from dutyframe.llm.secrets import find_secrets, fit_secret_model
+from dutyframe.llm.shard_shuffle import shuffle_into_shards
+from dutyframe.llm.site_quality import score_quality
 from dutyframe.llm.toxicity import fit_toxicity, score_toxicity
+from dutyframe.llm.warc_zstd import read_archives, write_archives
+from dutyframe.session import shared_dir
 from dutyframe.sources.tables import read_table
 
 
@@ -55,3 +61,31 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     ids = F.array_join(F.col("tokens").cast("array<string>"), " ")
     return decode_tokens(tokens, encoding).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def chat_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged conversation that is not the beginning of a longer one, as one training text."""
+    return format_chats(read_table(spark, root, "conversations"))
+
+
+def shard_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """A uniform shuffle of all documents into eight shards whose row counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, root, "documents", ["doc_id", "text"]).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return shuffle_into_shards(docs, shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as compressed web archives into the shared folder, and list the records read back."""
+    path = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
+    pages = read_table(spark, root, "pages", ["page_id", "url", "html"])
+    write_archives(pages.select("page_id", "url", F.col("html").cast("binary").alias("payload")), path)
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, from its text and from what is known of its source and of that source's language section."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text", "source", "lang"])
+    return score_quality(docs, read_table(spark, root, "labels", ["doc_id", "quality"]), host="source", path="lang")

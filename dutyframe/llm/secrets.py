@@ -3,7 +3,7 @@
 Known formats are found by pattern.  Any other long run of code characters is a
 candidate: its encoding is inferred from its characters, and it counts as random if
 a battery of tests does not reject uniform symbols of that encoding (chi-squared
-frequencies, runs around the middle symbol, serial correlation).
+frequencies of symbols and of character types, runs around the middle symbol, serial correlation).
 
 How surprising such a string would be as ordinary text is measured against the
 character frequencies of the whole corpus.  Longer strings give stronger evidence by
@@ -55,13 +55,25 @@ def infer_alphabet(run: str) -> str | None:
     return next((a for a in ALPHABETS if symbols <= set(a)), None)
 
 
-def randomness(run: str, alphabet: str) -> tuple[float, float, float]:
-    """p-values of the frequency, runs and serial-correlation tests for uniform symbols."""
+def chi_squared_p(counts: np.ndarray, expected: np.ndarray) -> float:
+    """Upper tail of the chi-squared statistic, by the cube-root approximation."""
+    k = len(counts) - 1
+    chi = float(((counts - expected) ** 2 / expected).sum())
+    return erfc(((chi / k) ** (1 / 3) - (1 - 2 / (9 * k))) / sqrt(2 / (9 * k)) / sqrt(2)) / 2
+
+
+def randomness(run: str, alphabet: str) -> tuple[float, float, float, float]:
+    """p-values of the frequency, character-type, runs and serial-correlation tests for uniform symbols.
+
+    The second test compares digits, capitals, small letters and signs; on short strings it
+    tells words from random symbols better than single frequencies do.
+    """
     x = np.array([alphabet.index(c) for c in run.rstrip("=")])
     n, k = len(x), len(alphabet)
-    counts = np.bincount(x, minlength=k)
-    chi = float(((counts - n / k) ** 2).sum() * k / n)
-    cube = ((chi / (k - 1)) ** (1 / 3) - (1 - 2 / (9 * (k - 1)))) / sqrt(2 / (9 * (k - 1)))
+    kinds = np.array([0 if c.isdigit() else 1 if c.isupper() else 2 if c.islower() else 3 for c in alphabet])
+    share = np.bincount(kinds, minlength=4)
+    types = np.bincount(kinds[x], minlength=4)[share > 0]
+    p_types = chi_squared_p(types, share[share > 0] * n / k)
     high = x >= k / 2
     a, b = int(high.sum()), int(n - high.sum())
     runs = 1 + int((high[1:] != high[:-1]).sum())
@@ -70,7 +82,7 @@ def randomness(run: str, alphabet: str) -> tuple[float, float, float]:
     centred = x - x.mean()
     power = float((centred**2).sum())
     p_serial = erfc(abs((centred[1:] * centred[:-1]).sum() / power * sqrt(n)) / sqrt(2)) if power else 0.0
-    return erfc(cube / sqrt(2)) / 2, p_runs, p_serial
+    return chi_squared_p(np.bincount(x, minlength=k), np.full(k, n / k)), p_types, p_runs, p_serial
 
 
 def length_class(run: str) -> int:
