@@ -39,7 +39,7 @@ _ANSWERED = "block long, ids binary, sizes binary, owners binary, tokens binary"
 def _spread(batches: Iterator[pa.RecordBatch], size: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Per block of documents: a row with sizes and the n-grams several of them have, and a row per bucket."""
     names = ["bucket", "block", "ids", "sizes", "owners", "low", "high"]
-    for number, part in enumerate(blocks(batches, "text", most=4 << 20)):
+    for number, part in enumerate(blocks(batches, "text", most=2 << 20)):
         block = TaskContext.get().partitionId() << 32 | number
         ids = part.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
         words, bounds = word_hashes(*column_bytes(part.column("text")), NOT_SPACE)

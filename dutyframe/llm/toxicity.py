@@ -64,23 +64,33 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, size: int, alpha: float
     return np.where(np.abs(z) > l1, (np.sign(z) * l1 - z) / ((beta + root) / alpha + l2), 0.0), intercept
 
 
+def frequent_features(rows: list[np.ndarray], least: int, slices: int = 32) -> np.ndarray:
+    """Features that at least ``least`` rows have, ascending; counted one range of hashes at a time to save memory."""
+    edges = (np.arange(1, slices, dtype=np.uint64) << np.uint64(32)) // np.uint64(slices)
+    cuts = [np.concatenate([[0], np.searchsorted(row, edges.astype(np.uint32)), [len(row)]]) for row in rows]
+    found = []
+    for i in range(slices):
+        features, counts = np.unique(np.concatenate([row[c[i] : c[i + 1]] for row, c in zip(rows, cuts, strict=True)]), return_counts=True)
+        found.append(features[counts >= least])
+    return np.concatenate(found)
+
+
 def _train(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     rows, labels = [], []
     for block in blocks(batches, "text"):
         found, owner = text_features(*column_bytes(block.column("text")))
         keys = np.unique(owner.astype(np.uint64) << np.uint64(32) | found)
-        rows += np.split(keys.astype(np.uint32), np.searchsorted(keys >> np.uint64(32), np.arange(1, block.num_rows)))
+        edges = np.searchsorted(keys >> np.uint64(32), np.arange(block.num_rows + 1))
+        rows += [keys[a:b].astype(np.uint32) for a, b in zip(edges, edges[1:], strict=False)]
         labels.append(block.column("label").to_numpy(zero_copy_only=False))
     if not rows:
         return
-    known, counts = np.unique(np.concatenate(rows), return_counts=True)
-    known = known[counts >= least]
-    kept = []
-    for row in rows:
+    known = frequent_features(rows, least)
+    for i, row in enumerate(rows):
         at = np.searchsorted(known, row)
         at[at == len(known)] = 0
-        kept.append(at[known[at] == row] if len(known) else at[:0])
-    weights, intercept = fit_ftrl(kept, np.concatenate(labels), len(known))
+        rows[i] = (at[known[at] == row] if len(known) else at[:0]).astype(np.int32)
+    weights, intercept = fit_ftrl(rows, np.concatenate(labels), len(known))
     used = weights != 0
     yield pa.RecordBatch.from_pydict({
         "feature": np.concatenate([[-1], known[used].astype(np.int64)]),
