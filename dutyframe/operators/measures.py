@@ -25,8 +25,8 @@ WILDCARDS = ("all", "all products", "all tariff lines")
 VINTAGE_DEFAULT_SWITCH = "2022-01-01"
 LATEST_VINTAGE = "HS2022"
 DEFAULT_VINTAGE_BEFORE_SWITCH = "HS2017"
-# Declared vintage -> vintage in force at the start date: the restatements a
-# measure's HS6 scope may take (the same vintage, or back to an older one).
+# Declared vintage -> vintage in force at the start date: the restatements an
+# HS6 scope may take in the narrow reading (the same vintage, or back to an older one).
 ANCHOR_STEPS = (
     ("HS2017", "HS2012"),
     ("HS2022", "HS2012"),
@@ -343,21 +343,22 @@ def row_codes(rows: DataFrame) -> DataFrame:
     return codes.where(F.col("level") != "ALL").select("_row", "level", "code").dropDuplicates()
 
 
-def anchor_scopes(rows: DataFrame, tree: DataFrame, concordance: DataFrame) -> DataFrame:
+def anchor_scopes(rows: DataFrame, tree: DataFrame, concordance: DataFrame, narrow: bool = False) -> DataFrame:
     """Restate each row's codes in the vintage in force at its start date.
 
     HTS8 codes stay as given (with their HS6 parent); HS6 codes walk from the
-    declared vintage back to the start vintage through the concordance, then
-    expand to the HTS8 lines of the tree.  Rows starting in the latest vintage
-    must declare it; otherwise they give nothing (see ``scope_errors``).
+    declared vintage to the start vintage through the concordance, forward or
+    back, then expand to the HTS8 lines of the tree.  With ``narrow``, HS6
+    codes are only kept or taken back to an older vintage, and rows starting
+    in the latest vintage must declare it; others give nothing.  Conflicts
+    are reported by ``scope_errors`` in either reading.
 
     Returns (_row, anchor_vintage, source_level, hs6, hts8).
     """
-    ok = rows.where(
-        F.col("start_date").isNotNull()
-        & ~F.col("all_scope")
-        & ((F.col("start_vintage") != LATEST_VINTAGE) | (F.col("anchor_vintage") == LATEST_VINTAGE))
-    ).select("_row", "anchor_vintage", "start_vintage")
+    dated = F.col("start_date").isNotNull() & ~F.col("all_scope")
+    if narrow:
+        dated &= (F.col("start_vintage") != LATEST_VINTAGE) | (F.col("anchor_vintage") == LATEST_VINTAGE)
+    ok = rows.where(dated).select("_row", "anchor_vintage", "start_vintage")
     codes = row_codes(rows).join(ok, "_row")
     explicit = codes.where(F.col("level") == "hts8").select(
         "_row",
@@ -365,14 +366,15 @@ def anchor_scopes(rows: DataFrame, tree: DataFrame, concordance: DataFrame) -> D
         F.lit("hts8").alias("source_level"),
         normalize_code("code", 8).alias("hts8"),
     ).withColumn("hs6", F.substring("hts8", 1, 6))
-    steps = codes.sparkSession.createDataFrame(list(ANCHOR_STEPS), "from_vintage string, to_vintage string")
     hs6 = codes.where(F.col("level") == "hs6").select(
-        "_row", "anchor_vintage", "start_vintage", normalize_code("code", 6).alias("hs6_from")
-    )
-    hs6 = hs6.join(
-        F.broadcast(steps),
-        (hs6["anchor_vintage"] == steps["from_vintage"]) & (hs6["start_vintage"] == steps["to_vintage"]),
+        "_row",
+        F.col("anchor_vintage").alias("from_vintage"),
+        F.col("start_vintage").alias("to_vintage"),
+        normalize_code("code", 6).alias("hs6_from"),
     )
+    if narrow:
+        steps = codes.sparkSession.createDataFrame(list(ANCHOR_STEPS), "from_vintage string, to_vintage string")
+        hs6 = hs6.join(F.broadcast(steps), ["from_vintage", "to_vintage"])
     paths = bridge_paths(concordance, tree, include_identity=True)
     walked = hs6.join(paths, ["from_vintage", "hs6_from", "to_vintage"]).select(
         "_row", F.col("to_vintage").alias("vintage"), F.col("hs6_to").alias("hs6")

@@ -28,12 +28,12 @@ SCHEDULE_NUMERIC_SUFFIXES = ("_ad_val_rate", "_specific_rate", "_other_rate")
 
 def _read_schedule_year(spark: SparkSession, path: str, year: int) -> DataFrame:
     sep = "|" if year <= LAST_PIPE_YEAR else ","
-    # every column is read as text; rates are cast by name afterwards
+    # every column is read as text; rates are cast by name afterwards, other entries such as 'Free' to null
     raw = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
     cols = [F.col(f"`{c}`").alias(c.strip().lower()) for c in raw.columns]
     df = raw.select(*cols)
     typed = [
-        F.col(c).cast("double").alias(c) if c.endswith(SCHEDULE_NUMERIC_SUFFIXES) else F.col(c)
+        F.col(c).try_cast("double").alias(c) if c.endswith(SCHEDULE_NUMERIC_SUFFIXES) else F.col(c)
         for c in df.columns
     ]
     return df.select(*typed).withColumn("schedule_year", F.lit(year).cast("int"))
@@ -61,4 +61,4 @@ def stack_imports(spark: SparkSession, paths, fmt: str = "parquet") -> DataFrame
         value = "con_val_yr"
     else:
         raise ValueError("import files carry neither gen_val_yr nor con_val_yr")
-    return df.withColumn("value", F.col(value).cast("double"))
+    return df.withColumn("value", F.col(value).try_cast("double"))
