@@ -21,7 +21,8 @@ from dutyframe.session import durable
 #: Kept (1) and ignored (0) word positions.  Six kept words are rare by chance; with four
 #: masks, one replaced word in five still leaves a seed intact in nearly every passage.
 MASKS = ("111111", "1101011001", "11100010101", "10110100011")
-_TABLE_BITS = 22
+#: The bit table has two bits for each seed, at places read from these bits of its hash on.
+_TABLE_BITS, _SHIFTS = 22, (0, 24)
 
 
 def seeds(words: np.ndarray, bounds: np.ndarray, masks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +63,10 @@ def _regions(batches: Iterator[pa.RecordBatch], masks: tuple[str, ...], table: n
     for part in blocks(batches, "text"):
         words, bounds = word_hashes(*column_bytes(part["text"]), WORD_CHARS)
         found, at = seeds(words, bounds, masks)
-        slot = found & np.uint64((1 << _TABLE_BITS) - 1)
-        hit = np.flatnonzero(table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+        hit = np.arange(len(found))
+        for shift in _SHIFTS:
+            slot = found[hit] >> np.uint64(shift) & np.uint64((1 << _TABLE_BITS) - 1)
+            hit = hit[(table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
         hit = hit[np.argsort(at[hit], kind="stable")]
         found, at = found[hit], at[hit]
         owner = np.searchsorted(bounds, at, side="right") - 1
@@ -124,9 +127,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     item_type, id_type = items.schema["item"].dataType.simpleString(), docs.schema[id_column].dataType.simpleString()
     known = durable(items.mapInArrow(lambda b: _item_seeds(b, masks), f"seed long, item {item_type}, version long, place long"))
     passages = items.mapInArrow(_item_words, f"item {item_type}, version long, passage binary")
-    slot = F.col("seed").bitwiseAND((1 << _TABLE_BITS) - 1)
-    cells = known.groupBy(F.shiftright(slot, 5).alias("cell")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(seed & 31 as int))")).alias("bits")).toPandas()
+    slots = known.select(F.explode(F.array(*[F.shiftright("seed", n).bitwiseAND((1 << _TABLE_BITS) - 1) for n in _SHIFTS])).alias("slot"))
+    cells = slots.groupBy(F.shiftright("slot", 5).alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 31 as int))")).alias("bits")).toPandas()
     table = np.zeros(1 << _TABLE_BITS - 5, np.uint32)
     table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).astype(np.uint32)
     table = table.view(np.uint8)
