@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import heapq
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -75,21 +77,26 @@ class BytePairEncoding:
         self.lengths = np.array([len(t) for t in spelled])
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.spelling = np.frombuffer(b"".join(spelled), np.uint8)
-        self.known: dict[str, np.ndarray] = {}
+        self.forget()
 
-    def merge_matrix(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Ids of pieces of similar length."""
+    def forget(self) -> None:
+        """Start an empty memory: a number for each piece, with the place of its ids in one array."""
+        self.known: dict[str, int] = {}
+        self.memory, self.places = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def merge_matrix(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Encode pieces of similar length: their order of completion, and in that order id counts and ids."""
         width = max(map(len, pieces))
         padded = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width)
         ids = np.where(np.arange(width) < np.array([len(p) for p in pieces])[:, None], self.bytes[padded], np.int32(-1))
-        ranks, rows, out = self.pairs.find(ids[:, :-1], ids[:, 1:]), np.arange(len(pieces)), [None] * len(pieces)
+        ranks, rows, out = self.pairs.find(ids[:, :-1], ids[:, 1:]), np.arange(len(pieces)), []
         while len(rows):
             best = ranks.argmin(1) if ranks.shape[1] else np.zeros(len(rows), np.int64)
             merged = ranks[np.arange(len(rows)), best] if ranks.shape[1] else np.full(len(rows), _NONE)
             done = merged == _NONE
-            for i in np.flatnonzero(done):
-                out[rows[i]] = ids[i][ids[i] >= 0]
             if done.any():
+                ready = ids[done]
+                out.append((rows[done], (ready >= 0).sum(1), ready[ready >= 0]))
                 ids, ranks, rows, best, merged = (x[~done] for x in (ids, ranks, rows, best, merged))
             if not len(rows):
                 break
@@ -102,7 +109,7 @@ class BytePairEncoding:
             left, right = best > 0, best < ids.shape[1] - 1
             ranks[each[left], best[left] - 1] = self.pairs.find(ids[each[left], best[left] - 1], merged[left])
             ranks[each[right], best[right]] = self.pairs.find(merged[right], ids[each[right], best[right] + 1])
-        return out
+        return tuple(map(np.concatenate, zip(*out, strict=True)))
 
     def merge_long(self, piece: bytes) -> np.ndarray:
         """Ids of one very long piece: the same merges taken from a heap, in time n log n."""
@@ -124,31 +131,39 @@ class BytePairEncoding:
 
     def learn(self, pieces: list[str]) -> None:
         """Encode pieces and remember their ids."""
+        raw = [piece.encode() for piece in pieces]
+        whole = [(p, rank) for p, r in zip(pieces, raw, strict=True) if (rank := self.ranks.get(r)) is not None]
+        self.remember([p for p, _ in whole], np.ones(len(whole), np.int64), np.array([r for _, r in whole], np.int32))
         by_width: dict[int, list[tuple[str, bytes]]] = {}
-        for piece in pieces:
-            raw = piece.encode()
-            whole = self.ranks.get(raw)
-            if whole is not None:
-                self.known[piece] = np.array([whole], np.int32)
-            elif len(raw) > _WIDTHS[-1]:
-                self.known[piece] = self.merge_long(raw)
-            else:
-                by_width.setdefault(next(w for w in _WIDTHS if len(raw) <= w), []).append((piece, raw))
+        for piece, r in zip(pieces, raw, strict=True):
+            if r not in self.ranks:
+                by_width.setdefault(bisect_left(_WIDTHS, len(r)), []).append((piece, r))
+        if long := by_width.pop(len(_WIDTHS), []):
+            found = [self.merge_long(r) for _, r in long]
+            self.remember([p for p, _ in long], np.array(list(map(len, found))), np.concatenate(found))
         for width, rows in by_width.items():
-            for at in range(0, len(rows), step := (1 << 20) // width):
+            for at in range(0, len(rows), step := (1 << 20) // _WIDTHS[width]):
                 part = rows[at : at + step]
-                self.known.update(zip([p for p, _ in part], self.merge_matrix([r for _, r in part]), strict=True))
+                order, sizes, ids = self.merge_matrix([r for _, r in part])
+                self.remember([part[i][0] for i in order.tolist()], sizes, ids)
+
+    def remember(self, pieces: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
+        """Note new pieces whose ids follow each other in ``ids``."""
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
+        self.memory = np.concatenate([self.memory, ids])
+        self.places = np.concatenate([self.places, self.places[-1] + np.cumsum(sizes)])
 
     def encode(self, texts: list[str], remembered: int = 200_000) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the bounds of each text."""
-        split = regex.compile(self.pattern).findall
-        pieces = [split(t) for t in texts]
+        rows = list(map(regex.compile(self.pattern).findall, texts))
+        pieces = list(chain.from_iterable(rows))
         if len(self.known) > remembered:
-            self.known = {}
-        self.learn([p for p in dict.fromkeys(p for row in pieces for p in row) if p not in self.known])
-        ids = [self.known[p] for row in pieces for p in row]
-        counts = np.cumsum([0, *map(len, ids)])
-        return np.concatenate(ids) if ids else np.zeros(0, np.int32), counts[np.cumsum([0, *map(len, pieces)])]
+            self.forget()
+        self.learn(list(set(pieces).difference(self.known)))
+        numbers = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        starts, lengths = self.places[numbers], self.places[numbers + 1] - self.places[numbers]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return self.memory[ranges(starts, lengths)], ends[np.cumsum([0, *map(len, rows)])]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes of all token rows in a row, and the bounds of each."""
