@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from dutyframe.jobs.catalog import JOBS, LAYOUT
+from dutyframe.jobs.catalog import JOBS, LAYOUT, ORDER
 from dutyframe.session import build_session
 from dutyframe.sources.outputs import write_table
 
@@ -25,7 +25,8 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     spark = build_session()
     df = JOBS[args.job](spark, args.input_root)
-    write_table(df, args.output_path, LAYOUT.get(args.job, ()), "csv" if args.csv else "parquet")
+    write_table(df, args.output_path, LAYOUT.get(args.job, ()), "csv" if args.csv else "parquet",
+                order_by=ORDER.get(args.job, ()))
 
 
 if __name__ == "__main__":

@@ -7,7 +7,7 @@ partition columns of the written result (none for small tables).
 
 from __future__ import annotations
 
-from dutyframe.jobs import concordance, imports, interventions, measures, notices, panels, schedule
+from dutyframe.jobs import concordance, imports, interventions, measures, notices, panels, reports, schedule
 from dutyframe.streaming import jobs as streams
 
 JOBS = {
@@ -18,6 +18,7 @@ JOBS = {
     "mean_annual_imports": imports.mean_annual_imports,
     "lines_per_hs6": imports.lines_per_hs6,
     "imports_by_partner_year": imports.imports_by_partner_year,
+    "imports_in_hs2012": imports.imports_in_hs2012,
     "top_partners_by_imports": imports.top_partners_by_imports,
     "late_and_repeated_imports": imports.late_and_repeated_imports,
     "trade_cited_in_notices": imports.trade_cited_in_notices,
@@ -82,6 +83,11 @@ JOBS = {
     "hts8_panel": panels.hts8_panel,
     "hs6_panel": panels.hs6_panel,
     "annual_hs6_panel": panels.annual_hs6_panel,
+    "hts8_panel_lines": reports.hts8_panel_lines,
+    "partner_quarter_exposure": reports.partner_quarter_exposure,
+    "preference_margins": reports.preference_margins,
+    "tariff_profiles": reports.tariff_profiles,
+    "unit_value_coverage": reports.unit_value_coverage,
 }
 
 # Partition columns of each written result; absent means one unpartitioned dataset.
@@ -97,3 +103,10 @@ LAYOUT = {
     "clean_import_records": ("year",),
     "latest_import_records": ("year",),
 }
+
+# Columns that sort the rows within each file of a written panel.
+ORDER = {
+    "hts8_panel": ("i_iso3", "quarter", "hts8"),
+    "hs6_panel": ("i_iso3", "quarter", "hs6"),
+    "annual_hs6_panel": ("i_iso3", "hs6"),
+}

@@ -11,6 +11,7 @@ from dutyframe.operators import audits
 from dutyframe.operators import imports as imp
 from dutyframe.operators import notices as nt
 from dutyframe.operators import schedule as sch
+from dutyframe.operators.concordance import concordance_shares
 from dutyframe.plans import panels
 from dutyframe.sources.tables import read_table
 
@@ -64,6 +65,14 @@ def imports_by_partner_year(spark: SparkSession, root: str) -> DataFrame:
     return imp.partner_year_totals(_imports(spark, root), read_table(spark, root, "partner_countries"))
 
 
+def imports_in_hs2012(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly import value per partner and HS6 code, all years in HS2012 codes."""
+    return imp.imports_in_base_codes(
+        _imports(spark, root), read_table(spark, root, "partner_countries"),
+        concordance_shares(read_table(spark, root, "vintage_correlation")),
+    )
+
+
 def top_partners_by_imports(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten largest partners by general import value each year."""
     totals = imp.partner_year_totals(_imports(spark, root), read_table(spark, root, "partner_countries"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dutyframe.functions.codes import hts10_text
+from dutyframe.functions.dates import FIRST_VINTAGE, vintage_at
 from dutyframe.operators.joins import broadcast_if_small
 from dutyframe.operators.quantiles import exact_median, exact_medians
 
@@ -149,6 +150,26 @@ def partner_year_totals(imports: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
+def imports_in_base_codes(imports: DataFrame, partners: DataFrame, shares: DataFrame) -> DataFrame:
+    """Import value per year, partner and HS6 code, restated in HS2012 codes.
+
+    A record carries codes of its year's edition.  Later editions' values are divided over the HS2012
+    codes by ``shares``; values whose code has no link fall to hs6 null, unknown partners to i_iso3 null.
+    """
+    rows = imports.select("record_id", "year", "commodity", "cty_code", "gen_val_yr").where(F.col("gen_val_yr").isNotNull())
+    per_code = with_codes(records_once(rows)).groupBy("year", "cty_code", "hs6").agg(F.sum("gen_val_yr").alias("value"))
+    dim = partners.select("cty_code", "i_iso3").where(F.col("cty_code").isNotNull()).dropDuplicates(["cty_code"])
+    known = per_code.join(broadcast_if_small(dim), "cty_code", "left").withColumn(
+        "hs_version", vintage_at(F.make_date("year", F.lit(1), F.lit(1)))
+    )
+    links = shares.where(F.col("hs_version") != FIRST_VINTAGE).withColumnRenamed("hs6_from", "hs6")
+    linked = known.join(links, ["hs_version", "hs6"], "left")
+    target = F.when(F.col("hs_version") == FIRST_VINTAGE, F.col("hs6")).otherwise(F.col("hs6_to"))
+    return linked.groupBy("year", "i_iso3", target.alias("hs6")).agg(
+        F.sum(F.col("value") * F.coalesce("share", F.lit(1.0))).alias("value")
+    )
+
+
 def top_partners(totals: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest partners by general import value in each year."""
     ranked = totals.where(F.col("i_iso3").isNotNull() & F.col("gen_val").isNotNull()).withColumn(

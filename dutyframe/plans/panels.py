@@ -17,7 +17,7 @@ the preference lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dutyframe.functions.codes import pad_code
@@ -30,6 +30,7 @@ from dutyframe.operators.joins import broadcast_if_small, spread
 from dutyframe.operators.quantiles import exact_medians
 from dutyframe.operators.rollup import annualize, weighted_rollup
 from dutyframe.session import durable
+from dutyframe.sources.outputs import read_panel
 
 UNIT_VALUE_START_YEAR = 2010
 WEIGHT_YEARS = (2012,)
@@ -134,6 +135,12 @@ def baseline_lines(schedule: DataFrame, unit_values: DataFrame | None, first=sch
     return quarter_line_rates(schedule, unit_values, first, last).where(F.col("mfn_ave").isNotNull())
 
 
+def best_preference() -> Column:
+    """Lowest rate in ``scheme_rates`` among the schemes listed in ``schemes``; null if none."""
+    held = F.filter("scheme_rates", lambda s: F.array_contains(F.col("schemes"), s["indicator"]))
+    return F.array_min(F.transform(held, lambda s: s["rate"]))
+
+
 def expand_to_partners(lines: DataFrame, partners: DataFrame, scheme_members: DataFrame,
                        listed=sch.COLUMN2_PARTNERS) -> DataFrame:
     """Cross per-line rates with every partner and choose the schedule rate.
@@ -149,13 +156,7 @@ def expand_to_partners(lines: DataFrame, partners: DataFrame, scheme_members: Da
     """
     who = partner_schemes(partners, scheme_members)
     sets = broadcast_if_small(who.select("scheme_set", "schemes").dropDuplicates(["scheme_set"]))
-    pref = F.array_min(
-        F.transform(
-            F.filter("scheme_rates", lambda s: F.array_contains(F.col("schemes"), s["indicator"])),
-            lambda s: s["rate"],
-        )
-    )
-    per_set = lines.crossJoin(sets).withColumn("pref_ave", pref).drop("schemes", "scheme_rates")
+    per_set = lines.crossJoin(sets).withColumn("pref_ave", best_preference()).drop("schemes", "scheme_rates")
     grid = per_set.join(broadcast_if_small(who.select("scheme_set", "i_iso3")), "scheme_set").drop("scheme_set")
     col2_from = F.lit(None).cast("int")
     for iso, year in listed:
@@ -250,6 +251,16 @@ def attach_adjustments(lines: DataFrame, adjustments: DataFrame) -> DataFrame:
     return spread(lines, "quarter", "hts8").join(spread(adjustments, "quarter", "hts8"), ["quarter", "hts8"], "left")
 
 
+def adjusted_rates(grid: DataFrame, keep=()) -> DataFrame:
+    """Look each partner's adjustments up in the line's map and blend them with the schedule rate."""
+    a = F.try_element_at(F.col("adj"), F.col("i_iso3"))
+    return blend_final_rate(grid.select(
+        "quarter", "i_iso3", "hts8", *keep, "mfn_ave", "pref_ave", "col2_ave",
+        F.col("applied_ave").alias("schedule_ave"),
+        a["shifter_adval"].alias("shifter_adval"), a["ov_share"].alias("ov_share"), a["ov_rate"].alias("ov_rate"),
+    ))
+
+
 def build_hts8_panel(lines: DataFrame, partners: DataFrame, scheme_members: DataFrame,
                      adjustments: DataFrame | None, listed=sch.COLUMN2_PARTNERS, keep=()) -> DataFrame:
     """Quarterly applied tariff per partner and HTS8 line.
@@ -262,15 +273,8 @@ def build_hts8_panel(lines: DataFrame, partners: DataFrame, scheme_members: Data
     output unchanged (and with them the line rows' partitioning).
     """
     with_adj = lines if adjustments is None else attach_adjustments(lines, adjustments)
-    grid = expand_to_partners(with_adj, partners, scheme_members, listed)
-    a = F.try_element_at(F.col("adj"), F.col("i_iso3"))
-    out = grid.select(
-        "quarter", "i_iso3", "hts8", *keep, "mfn_ave", "pref_ave", "col2_ave",
-        F.col("applied_ave").alias("schedule_ave"),
-        a["shifter_adval"].alias("shifter_adval"), a["ov_share"].alias("ov_share"), a["ov_rate"].alias("ov_rate"),
-    )
-    out = ms.with_quarter_labels(blend_final_rate(out))
-    return out.select(
+    out = adjusted_rates(expand_to_partners(with_adj, partners, scheme_members, listed), keep)
+    return ms.with_quarter_labels(out).select(
         "year", "qtr", "yearq", "quarter", "i_iso3", "hts8", "applied_ave", "schedule_ave",
         "mfn_ave", "pref_ave", "col2_ave", *keep,
     )
@@ -311,7 +315,11 @@ def build_hs6_panel(line_rows: DataFrame, partners: DataFrame, scheme_members: D
     code), since a year never spans two vintages.
     """
     keep = ("hs6", "s_h8_in_h6", "_year")
-    grid = build_hts8_panel(line_rows, partners, scheme_members, None, listed, keep=keep)
+    return roll_up_panel(build_hts8_panel(line_rows, partners, scheme_members, None, listed, keep=keep), correlation)
+
+
+def roll_up_panel(grid: DataFrame, correlation: DataFrame) -> DataFrame:
+    """HTS8 panel rows with ``hs6``, trade weight and ``_year`` to HS6 means in HS2012 codes."""
     rows = grid.withColumn("hs_version", vintage_at("quarter"))
     rolled = weighted_rollup(
         rows, ["i_iso3", "hs6", "hs_version", "quarter", "_year"],
@@ -326,6 +334,22 @@ def build_hs6_panel(line_rows: DataFrame, partners: DataFrame, scheme_members: D
     return out.select("i_iso3", "quarter", "year", "qtr", "hs6", *HS6_VALUES, "n_hts8")
 
 
+def hs6_from_stored_panel(spark: SparkSession, path: str, weights: DataFrame, correlation: DataFrame) -> DataFrame:
+    """The HS6 panel from an HTS8 panel stored at ``path``, which is read and not rebuilt.
+
+    Fails if nothing is stored there, or once it meets a row without quarter or line.
+    """
+    needed = lambda name, kind: F.coalesce(name, F.raise_error(F.lit(f"stored panel row without {name}")).cast(kind))
+    panel = read_panel(spark, path).select(
+        "i_iso3", needed("quarter", "date").alias("quarter"), needed("hts8", "string").alias("hts8"),
+        "applied_ave", "schedule_ave",
+    )
+    w = weights.select("hts8", "s_h8_in_h6").dropDuplicates(["hts8"])
+    rows = panel.join(broadcast_if_small(w), "hts8", "left")
+    rows = rows.withColumn("hs6", F.substring("hts8", 1, 6)).withColumn("_year", F.year("quarter"))
+    return roll_up_panel(rows, correlation)
+
+
 def build_annual_hs6_panel(hs6_panel: DataFrame, first_year: int = 2013, last_year: int = 2024) -> DataFrame:
     """Annual null-skipping means of the quarterly HS6 panel."""
     return annualize(hs6_panel, ["i_iso3", "hs6"], list(HS6_VALUES), first_year, last_year)

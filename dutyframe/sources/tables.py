@@ -16,6 +16,7 @@ TABLES = (
     "notice_texts",
     "partner_countries",
     "scheme_members",
+    "scheme_periods",
     "code_tree",
     "vintage_concordance",
     "vintage_correlation",
