@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dutyframe.functions.codes import normalize_code
-from dutyframe.functions.dates import date_to_serial, serial_to_date
+from dutyframe.functions.dates import date_to_serial, parse_iso_date, serial_to_date
 from dutyframe.operators.measures import explode_quarters
 
 # Titles of state acts that are not tariff interventions of interest (matched
@@ -26,23 +26,55 @@ EXCLUDED_TITLE_PHRASES = (
 OPEN_TO_ALL = "all"
 COVERAGE_CUTOFF = "2025-06-30"
 
+# Columns of an intervention extract after tidying, with their types.
+EXTRACT_COLUMNS = {
+    "intervention_id": "bigint", "intervention_url": "string",
+    "state_act_id": "bigint", "state_act_url": "string", "state_act_title": "string",
+    "evaluation": "string", "implementing_jurisdictions": "string", "implementation_level": "string",
+    "eligible_firm": "string", "intervention_type": "string", "mast_chapter": "string",
+    "affected_sectors": "string", "affected_products": "string", "affected_jurisdictions": "string",
+    "is_horizontal": "boolean", "date_announced": "date", "date_implemented": "date", "date_removed": "date",
+    "is_in_force": "int",
+}
+
 SCREENED_COLUMNS = (
     "intervention_id", "state_act_id", "state_act_title", "eligible_firm",
     "date_implemented", "date_removed", "duration", "source_file",
 )
 
 
+def tidy_name(heading: str) -> str:
+    """A heading as a column name: lower case, white space as single underscores."""
+    return "_".join(heading.lower().split())
+
+
+def _typed(name: str, kind: str) -> Column:
+    text = F.when(F.col(name) != "", F.col(name))
+    if kind == "string":
+        return text
+    return parse_iso_date(text) if kind == "date" else F.trim(text).try_cast(kind)
+
+
 def stack_extracts(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Union every CSV extract of a folder by column name; ``source_file`` is the
-    1-based ordinal of the file in name order."""
-    df = (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-        .option("pathGlobFilter", pattern).csv(folder)
-        .withColumn("_file", F.col("_metadata.file_name"))
-    )
-    files = df.select("_file").dropDuplicates()
-    files = files.withColumn("source_file", F.row_number().over(Window.orderBy("_file")).cast("int"))
-    return df.join(F.broadcast(files), "_file").drop("_file")
+    """Stack every CSV extract of a folder and its subfolders into one typed table.
+
+    Columns are matched by their tidied headings; one that a file lacks is null there, and columns
+    beyond ``EXTRACT_COLUMNS`` follow as text.  Empty text, and dates or numbers that cannot be read, are null.  ``source_file`` is the 1-based position of
+    the file in path order.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", pattern)
+    paths = sorted(row.path for row in listing.load(folder).select("path").collect())
+    if not paths:
+        raise FileNotFoundError(f"no extract like {pattern} in {folder}")
+    parts = []
+    for number, path in enumerate(paths, start=1):
+        raw = spark.read.csv(path, header=True, escape='"', multiLine=True)
+        raw = raw.toDF(*map(tidy_name, raw.columns))
+        found = [_typed(c, kind).alias(c) if c in raw.columns else F.lit(None).cast(kind).alias(c)
+                 for c, kind in EXTRACT_COLUMNS.items()]
+        further = [_typed(c, "string").alias(c) for c in raw.columns if c not in EXTRACT_COLUMNS]
+        parts.append(raw.select(*found, F.lit(number).alias("source_file"), *further))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def _has_phrase(col, phrases) -> F.Column:

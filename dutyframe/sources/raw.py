@@ -27,24 +27,37 @@ SCHEDULE_NUMERIC_SUFFIXES = ("_ad_val_rate", "_specific_rate", "_other_rate")
 
 
 def _read_schedule_year(spark: SparkSession, path: str, year: int) -> DataFrame:
+    """One year's file with every column as text; empty text is null."""
     sep = "|" if year <= LAST_PIPE_YEAR else ","
-    # every column is read as text; rates are cast by name afterwards, other entries such as 'Free' to null
-    raw = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
-    cols = [F.col(f"`{c}`").alias(c.strip().lower()) for c in raw.columns]
-    df = raw.select(*cols)
-    typed = [
-        F.col(c).try_cast("double").alias(c) if c.endswith(SCHEDULE_NUMERIC_SUFFIXES) else F.col(c)
-        for c in df.columns
-    ]
-    return df.select(*typed).withColumn("schedule_year", F.lit(year).cast("int"))
+    raw = spark.read.csv(path, header=True, sep=sep, escape='"', multiLine=True)
+    raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
+    return raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in raw.columns], F.lit(year).alias("schedule_year"))
 
 
-def load_schedules(spark: SparkSession, paths_by_year: dict) -> DataFrame:
-    """Stack yearly schedule files ``{year: path}`` into one table keyed by schedule_year."""
+def _schedule_text(spark: SparkSession, paths_by_year: dict) -> DataFrame:
     parts = [_read_schedule_year(spark, path, int(year)) for year, path in sorted(paths_by_year.items())]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def load_schedules(spark: SparkSession, paths_by_year: dict) -> DataFrame:
+    """Stack yearly schedule files ``{year: path}`` into one table keyed by schedule_year.
+
+    Rates become numbers; entries that are none, such as 'Free', become null and are
+    listed by ``unreadable_rates``.
+    """
+    df = _schedule_text(spark, paths_by_year)
+    return df.select(*[F.col(c).try_cast("double").alias(c) if c.endswith(SCHEDULE_NUMERIC_SUFFIXES) else F.col(c) for c in df.columns])
+
+
+def unreadable_rates(spark: SparkSession, paths_by_year: dict) -> DataFrame:
+    """(schedule_year, column, entry, n_rows): entries in rate columns that are not numbers."""
+    df = _schedule_text(spark, paths_by_year)
+    cells = [F.struct(F.lit(c).alias("column"), F.col(c).alias("entry")) for c in df.columns if c.endswith(SCHEDULE_NUMERIC_SUFFIXES)]
+    rates = df.select("schedule_year", F.inline(F.array(*cells)))
+    bad = rates.where(F.col("entry").isNotNull() & F.col("entry").try_cast("double").isNull())
+    return bad.groupBy("schedule_year", "column", "entry").agg(F.count("*").alias("n_rows"))
+
+
 def stack_imports(spark: SparkSession, paths, fmt: str = "parquet") -> DataFrame:
     """Stack yearly import files by column name and pick the value column.
 

@@ -6,7 +6,8 @@ from __future__ import annotations
 
 import pytest
 
-from dutyframe.sources.raw import load_schedules, parse_fixed_width, stack_extracts, stack_imports
+from dutyframe.operators.interventions import screen_interventions
+from dutyframe.sources.raw import load_schedules, parse_fixed_width, stack_extracts, stack_imports, unreadable_rates
 
 
 def test_schedules_change_delimiter_and_columns(spark, tmp_path):
@@ -48,3 +49,27 @@ def test_fixed_width_countries_keep_the_first_line(spark, tmp_path):
     (tmp_path / "countries.txt").write_text(line("1010", "Greenland") + "\r\n" + line("1220", "Canada") + "\r\n")
     got = sorted((r.cty_code, r.i_name) for r in parse_fixed_width(spark, str(tmp_path / "countries.txt")).collect())
     assert got == [("1010", "Greenland"), ("1220", "Canada")]
+
+
+def test_extracts_load_typed_and_can_be_screened(spark, tmp_path):
+    # Made-up extracts: columns in different orders, a missing one, a date and a number that cannot be read.
+    (tmp_path / "a.csv").write_text(
+        'Intervention ID,State Act Title,Eligible Firm,Date Implemented,Date Removed,Is Horizontal\n'
+        '7,"Duty, ""raised""\non steel",all,2020-01-01,2020-03-01,True\n'
+        'x,Removed at once,all,2020-01-01,2020-01-01,False\n'
+    )
+    (tmp_path / "b.csv").write_text("Eligible Firm,State  Act Title,Intervention ID,Date Implemented\nall,Soon,8,TBD\n")
+    loaded = stack_extracts(spark, str(tmp_path))
+    rows = {r.state_act_title: r for r in loaded.collect()}
+    raised = rows['Duty, "raised"\non steel']
+    assert (raised.intervention_id, raised.is_horizontal, raised.source_file) == (7, True, 1)
+    assert rows["Removed at once"].intervention_id is None
+    assert (rows["Soon"].date_implemented, rows["Soon"].is_horizontal, rows["Soon"].source_file) == (None, None, 2)
+    assert {r.intervention_id for r in screen_interventions(loaded).collect()} == {7, 8}
+
+
+def test_words_in_rate_columns_are_reported(spark, tmp_path):
+    path = tmp_path / "s.txt"
+    path.write_text("hts8,mfn_ad_val_rate\n01012100,Free\n01012900,0.1\n01013000,Free\n")
+    got = [tuple(r) for r in unreadable_rates(spark, {2020: str(path)}).collect()]
+    assert got == [(2020, "mfn_ad_val_rate", "Free", 2)]
