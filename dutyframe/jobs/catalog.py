@@ -79,6 +79,8 @@ JOBS = {
     "scope_errors": measures.scope_errors,
     "measure_shifters": measures.measure_shifters,
     "measure_overrides": measures.measure_overrides,
+    "exemption_relief": measures.exemption_relief,
+    "measure_trade_coverage": measures.measure_trade_coverage,
     "baseline_rates": panels.baseline_rates,
     "hts8_panel": panels.hts8_panel,
     "hs6_panel": panels.hs6_panel,

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dutyframe.operators import exact_scopes as es
 from dutyframe.operators import measures as ms
 from dutyframe.sources.tables import read_table
 
@@ -97,3 +98,16 @@ def measure_shifters(spark: SparkSession, root: str) -> DataFrame:
 def measure_overrides(spark: SparkSession, root: str) -> DataFrame:
     """Override rate and share per partner name, line and quarter."""
     return ms.measure_overrides(_measures(spark, root), _tree(spark, root), _concordance(spark, root))
+
+
+def exemption_relief(spark: SparkSession, root: str) -> DataFrame:
+    """Mean surcharge per program, partner and quarter, before and after exemptions."""
+    return es.exemption_relief(_measures(spark, root), read_table(spark, root, "partner_countries"), _tree(spark, root), _concordance(spark, root))
+
+
+def measure_trade_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Import value that each measure hits, in the calendar year before it starts."""
+    return es.measure_trade_coverage(
+        _measures(spark, root), read_table(spark, root, "import_records"), read_table(spark, root, "partner_countries"),
+        read_table(spark, root, "partner_aliases"), _tree(spark, root), _concordance(spark, root),
+    )

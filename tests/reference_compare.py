@@ -21,6 +21,7 @@ TABLES = (
     "trade_interventions",
     "notice_texts",
     "partner_countries",
+    "partner_aliases",
     "scheme_members",
     "scheme_periods",
     "code_tree",
