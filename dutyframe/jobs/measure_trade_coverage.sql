@@ -39,10 +39,12 @@ WITH typed AS (
 ), fixed AS MATERIALIZED (
     SELECT DISTINCT rid, anchor, vintage, six, lpad(left(code, CASE WHEN six THEN 6 ELSE 8 END), CASE WHEN six THEN 6 ELSE 8 END, '0') AS code
     FROM codes WHERE code <> ''
-), lines AS (
+), moved AS MATERIALIZED (
+    SELECT DISTINCT f.rid, p.w, p.d FROM fixed f JOIN paths p ON p.v = f.anchor AND p.c = left(f.code, 6) WHERE p.w = f.vintage
+), lines AS MATERIALIZED (
     SELECT f.rid, t.hts8 FROM fixed f JOIN tree t ON t.vintage = f.vintage AND t.hts8 = f.code WHERE NOT six AND f.anchor = f.vintage
     UNION SELECT f.rid, t.hts8 FROM fixed f JOIN tree t ON t.vintage = f.vintage AND t.hs6 = f.code WHERE six AND f.anchor = f.vintage
-    UNION SELECT f.rid, t.hts8 FROM fixed f JOIN paths p ON p.v = f.anchor AND p.c = left(f.code, 6) AND p.w = f.vintage JOIN tree t ON t.vintage = p.w AND t.hs6 = p.d
+    UNION SELECT v.rid, t.hts8 FROM moved v JOIN tree t ON t.vintage = v.w AND t.hs6 = v.d
     UNION SELECT l.rid, t.hts8 FROM live l JOIN tree t ON t.vintage = l.vintage WHERE l.wild
 ), official AS (
     SELECT DISTINCT lower(trim(regexp_replace(i_name, '\s+', ' ', 'g'))) AS name, i_iso3 FROM partner_countries WHERE i_iso3 IS NOT NULL

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dutyframe.functions.codes import pad_code
@@ -61,6 +61,12 @@ def indicator_for_stem(schedule: DataFrame, stem: str) -> str | None:
     return None
 
 
+def rate_column(schedule: DataFrame, regime: str, suffix: str) -> Column:
+    """One rate column of a regime; null where the schedule lacks it."""
+    name = f"{regime}_{suffix}"
+    return F.col(name) if name in schedule.columns else F.lit(None).cast("string" if suffix == RATE_SUFFIXES[0] else "double")
+
+
 # ---------------------------------------------------------------- parsing
 
 
@@ -75,14 +81,7 @@ def with_dates(schedule: DataFrame) -> DataFrame:
 
 def regime_ave(schedule: DataFrame, regime: str, u1=STAND_IN_U1, u2=STAND_IN_U2):
     """AVE column expression of one regime's rate columns."""
-    return ad_valorem_equivalent(
-        F.col(f"{regime}_rate_type_code"),
-        F.col(f"{regime}_ad_val_rate"),
-        F.col(f"{regime}_specific_rate"),
-        F.col(f"{regime}_other_rate"),
-        u1,
-        u2,
-    )
+    return ad_valorem_equivalent(*[rate_column(schedule, regime, suffix) for suffix in RATE_SUFFIXES], u1, u2)
 
 
 def drop_chapters(df: DataFrame, chapters=("99",), col: str = "hts8") -> DataFrame:
@@ -161,9 +160,9 @@ def long_form(schedule: DataFrame) -> DataFrame:
                 F.lit(regime).alias("regime"),
                 (F.col(ind) if ind else F.lit(None).cast("string")).alias("indicator"),
                 F.trim(F.col(f"{regime}_rate_type_code")).alias("rate_type_code"),
-                F.col(f"{regime}_ad_val_rate").cast("double").alias("ad_val"),
-                F.col(f"{regime}_specific_rate").cast("double").alias("specific"),
-                F.col(f"{regime}_other_rate").cast("double").alias("other"),
+                rate_column(schedule, regime, "ad_val_rate").cast("double").alias("ad_val"),
+                rate_column(schedule, regime, "specific_rate").cast("double").alias("specific"),
+                rate_column(schedule, regime, "other_rate").cast("double").alias("other"),
             )
         )
     stacked = rows.select(

@@ -15,31 +15,39 @@ from dutyframe.session import shared_dir
 from dutyframe.sources.tables import table_path
 from dutyframe.streaming.tables import commit_delta, commit_version, compact, pending_deltas, read_latest, read_upserted
 
+# Enough for a batch to use a whole cluster, few enough for its state to be committed now and then.
+FILES_PER_BATCH = 10_000
 STREAM_TITLE_PHRASES = ("Reclassification", "Import tariff changes in")
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
-    """Folder for one job's checkpoint and result table, keyed by its source path."""
-    digest = hashlib.sha1(source.encode()).hexdigest()[:16]
+    """Folder for one job's checkpoint and result table, keyed by its source path.
+
+    A table stored as one file is keyed by its size and time of change too: a stream never
+    reads a file name twice, so a replaced file starts the job afresh.
+    """
+    status = _status(spark, source)
+    key = source if status.isDirectory() else f"{source} {status.getLen()} {status.getModificationTime()}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/dutyframe-streams/{job}/{digest}"
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def _status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(p).isDirectory()
+    return fs.getFileStatus(p)
 
 
-def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A file stream over a Parquet dataset, with the schema taken from the files.
 
-    A dataset is normally a folder that new part files land in; a table
+    A batch takes up to ``files_per_batch`` files.  A dataset is normally a folder that new part files land in; a table
     stored as one file is streamed from its folder, filtered to that name.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if _is_directory(spark, path):
+    if _status(spark, path).isDirectory():
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)

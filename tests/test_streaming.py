@@ -68,3 +68,31 @@ def test_new_notice_codes_across_restarts(spark, data_dir, tmp_path):
     from dutyframe.operators import notices as nt
     want = nt.first_citations(nt.notice_codes(notices, keep=("doc_id", "published")))
     assert diff(spark_rows(got), spark_rows(want)) is None
+
+
+def test_replaced_file_starts_afresh(spark, data_dir, tmp_path):
+    """A table stored as one file and delivered anew under the same name counts as it is now."""
+    notices = spark.read.parquet(os.path.join(data_dir, "sf0.01", "notice_texts.parquet")).toPandas()
+    path = tmp_path / "notice_texts.parquet"
+    notices.head(5).to_parquet(path)
+    few = sj.stream_new_notice_codes(spark, str(tmp_path)).count()
+    notices.to_parquet(path)
+    got = sj.stream_new_notice_codes(spark, str(tmp_path))
+    from dutyframe.operators import notices as nt
+    want = nt.first_citations(nt.notice_codes(spark.read.parquet(str(path)), keep=("doc_id", "published")))
+    assert got.count() > few
+    assert diff(spark_rows(got), spark_rows(want)) is None
+
+
+def test_a_batch_takes_several_files_unless_told_otherwise(spark, data_dir, tmp_path):
+    _split_copy(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path), "notice_texts", 4, "doc_id")
+    source = str(tmp_path / "notice_texts.parquet")
+    files = sum(name.endswith(".parquet") for name in os.listdir(source))
+    assert files > 1
+    for limit, batches in ((None, 1), (1, files)):
+        seen = []
+        stream = sj.read_stream(spark, source) if limit is None else sj.read_stream(spark, source, limit)
+        query = stream.writeStream.foreachBatch(lambda batch, number: seen.append(number)).trigger(availableNow=True).option(
+            "checkpointLocation", str(tmp_path / f"checkpoint-{limit}")).start()
+        query.awaitTermination()
+        assert len(seen) == batches
