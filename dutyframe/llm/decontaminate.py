@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from dutyframe.llm.text_arrays import WORD_CHARS, blocks, column_bytes, mix64, word_hashes
 from dutyframe.session import durable
 
-#: Kept (1) and ignored (0) word positions.  Six kept words are rare by chance; with four
-#: masks, one replaced word in five still leaves a seed intact in nearly every passage.
-MASKS = ("111111", "1101011001", "11100010101", "10110100011")
+#: Kept (1) and ignored (0) word positions.  Wherever one word in five is replaced in a
+#: passage of six words or more, at least one of these masks still has an intact seed.
+MASKS = ("11111", "101111", "110111", "111011", "111101", "1111001")
 #: The bit table has two bits for each seed, at places read from these bits of its hash on.
-_TABLE_BITS, _SHIFTS = 22, (0, 24)
+_TABLE_BITS, _SHIFTS = 24, (0, 24)
 
 
 def seeds(words: np.ndarray, bounds: np.ndarray, masks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -82,19 +82,21 @@ def _regions(batches: Iterator[pa.RecordBatch], masks: tuple[str, ...], table: n
                                          names=["id", "start", "words", "seeds", "places"])
 
 
-def best_run(words: np.ndarray, passage: np.ndarray, shift: int, percent: int) -> tuple[int, int, int]:
-    """Start in ``words``, length and equal words of the best aligned run.
+def longest_run(words: np.ndarray, passage: np.ndarray, shift: int, percent: int) -> tuple[int, int, int]:
+    """Start in ``words``, length and equal words of the longest aligned run with ``percent`` in a hundred words equal.
 
     ``shift`` is where the passage begins in ``words``.  An equal word scores
-    ``100 - percent`` and a differing one ``-percent``, so a run of positive score has
-    at least ``percent`` in a hundred words equal.
+    ``100 - percent`` and a differing one ``-percent``, so a run has enough equal words if
+    its score is not negative.  Of runs of the same length, one with the most equal words counts.
     """
     low, high = max(0, shift), min(len(words), shift + len(passage))
     equal = words[low:high] == passage[low - shift : high - shift]
     total = np.concatenate([[0], np.cumsum(np.where(equal, 100 - percent, -percent))])
-    gain = total - np.minimum.accumulate(total)
-    end = len(gain) - 1 - int(gain[::-1].argmax())
-    start = int(total[: end + 1].argmin())
+    # for each end, the first start whose total is not above the total there
+    starts = np.searchsorted(-np.minimum.accumulate(total), -total)
+    lengths = np.arange(len(total)) - starts
+    end = int(np.lexsort((total - total[starts], lengths))[-1])
+    start = int(starts[end])
     return low + start, end - start, int(equal[start:end].sum())
 
 
@@ -103,7 +105,7 @@ def _verify(batches: Iterator[pa.RecordBatch], least: int, percent: int) -> Iter
         keep, found = [], []
         for i, row in enumerate(batch.select(["words", "passage", "shift"]).to_pylist()):
             passage = np.frombuffer(row["passage"], np.uint32)
-            run = best_run(np.frombuffer(row["words"], np.uint32), passage, row["shift"], percent)
+            run = longest_run(np.frombuffer(row["words"], np.uint32), passage, row["shift"], percent)
             if run[1] >= min(least, len(passage)):
                 keep.append(i)
                 found.append(run)
@@ -119,8 +121,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
 
     An overlap is an aligned run of at least ``least`` words, or the whole item if it is
     shorter, of which ``percent`` in a hundred are equal; case and punctuation do not
-    count.  Items with fewer words than the shortest mask, and null texts, match
-    nothing; rows with a null id are left out.
+    count.  Items of five words are found only unchanged; shorter ones, and null texts,
+    match nothing; rows with a null id are left out.
     """
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("text")).where("item IS NOT NULL")
     items = items.withColumn("version", F.xxhash64("text")).dropDuplicates(["item", "version"])
@@ -133,10 +135,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).astype(np.uint32)
     table = table.view(np.uint8)
     source = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    regions = durable(source.mapInArrow(lambda b: _regions(b, masks, table, margin), f"id {id_type}, start long, words binary, seeds array<long>, places array<long>"))
-    hits = regions.select("id", "start", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select("id", "start", F.col("s.seeds").alias("seed"), F.col("s.places").alias("at"))
-    aligned = hits.join(known, "seed").select("id", "start", "item", "version", (F.col("at") - F.col("place")).alias("shift")).distinct()
-    checked = aligned.join(passages, ["item", "version"]).join(regions.select("id", "start", "words"), ["id", "start"]).mapInArrow(
+    regions = durable(source.mapInArrow(lambda b: _regions(b, masks, table, margin), f"id {id_type}, start long, words binary, seeds array<long>, places array<long>")
+                      .withColumn("region", F.monotonically_increasing_id()))  # two regions near the beginning of a text may have the same start
+    hits = regions.select("region", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select("region", F.col("s.seeds").alias("seed"), F.col("s.places").alias("at"))
+    aligned = hits.join(known, "seed").select("region", "item", "version", (F.col("at") - F.col("place")).alias("shift")).distinct()
+    checked = aligned.join(passages, ["item", "version"]).join(regions.select("region", "id", "start", "words"), "region").mapInArrow(
         lambda b: _verify(b, least, percent), f"id {id_type}, item {item_type}, start long, length long, equal long")
     best = checked.groupBy("id", "item").agg(F.max(F.struct("length", "equal", (-F.col("start")).alias("back"))).alias("m"))
     return best.select(F.col("id").alias(id_column), F.col("item").alias(item_column), (-F.col("m.back")).alias("start_word"),

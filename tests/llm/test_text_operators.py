@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from dutyframe.llm.byte_bpe import PATTERN, BytePairEncoding, decode_tokens, encode_texts
-from dutyframe.llm.decontaminate import contaminated
+from dutyframe.llm.decontaminate import MASKS, contaminated
 from dutyframe.llm.jobs import vocabulary
 from dutyframe.llm.ngram_join import jaccard_components
 from dutyframe.llm.secrets import evidence, find_secrets, fit_secret_model, infer_alphabet, randomness, redact_secrets
@@ -77,6 +77,39 @@ def test_passages_are_found_with_some_words_replaced(spark):
     assert contaminated(spark.createDataFrame(docs, DOCS), items.limit(0)).count() == 0
 
 
+def test_short_passages_are_found_with_words_replaced_at_both_ends(spark):
+    """The passages and the words put into them are made up for the test."""
+    rng, docs, items, want = random.Random(8), [], [], {}
+    for n in range(12, 26):
+        item = [f"{w}{n}" for w in prose(rng, n)]
+        items.append((n, " ".join(item)))
+        for k, places in enumerate([[0], [n - 1], [0, n - 1], [1, n - 2], [*range(n // 10), *range(n - n // 10, n)], rng.sample(range(n), n // 5)]):
+            changed = ["other" if i in places else w for i, w in enumerate(item)]
+            docs.append((100 * n + k, " ".join([*["before"] * 30, *changed, *["after"] * 30]), ""))
+            want[100 * n + k] = n
+        docs.append((100 * n + 50, " ".join(["before"] * 30 + item[: n // 2] + ["after"] * 30), ""))
+        if n // 2 >= 10:
+            want[100 * n + 50] = n
+    got = {r[0]: tuple(r[1:]) for r in contaminated(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert {i: r[0] for i, r in got.items()} == want
+    assert all(length >= 12 and 100 * equal >= 80 * length for _, _, length, equal in got.values())
+    assert got[1202][1:] == (30, 12, 10)
+
+
+def test_passages_after_a_stray_phrase_near_the_beginning_of_a_text(spark):
+    rng = random.Random(9)
+    first, second = ([f"{w}{k}" for w in prose(rng, 25)] for k in (1, 2))
+    docs = spark.createDataFrame([(1, " ".join([*first[:6], *["between"] * 50, *first, *second]), "")], DOCS)
+    items = spark.createDataFrame([(1, " ".join(first)), (2, " ".join(second))], "item_id long, text string")
+    assert sorted(map(tuple, contaminated(docs, items).collect())) == [(1, 1, 56, 25, 25), (1, 2, 81, 25, 25)]
+
+
+@pytest.mark.parametrize(("n", "replaced"), [(6, 1), (7, 1), (8, 1), (9, 1), (10, 2), (11, 2), (12, 2), (15, 3), (20, 4)])
+def test_a_seed_stays_intact_wherever_words_are_replaced(n, replaced):
+    kept = [{at + k for k, c in enumerate(mask) if c == "1"} for mask in MASKS for at in range(n - len(mask) + 1)]
+    assert all(any(seed.isdisjoint(places) for seed in kept) for places in combinations(range(n), replaced))
+
+
 def test_toxicity_on_held_out_rows(spark):
     """The insults are made up."""
     rng, rows = random.Random(2), []
