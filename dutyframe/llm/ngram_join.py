@@ -224,7 +224,8 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text: str = "
     gathered = durable(gathered)
     able = gathered.where("name IS NOT NULL")
     sets = durable(able.groupBy("name").agg(F.min(F.struct("id", "size", "tokens")).alias("s")).select("name", "s.*"))
-    parts = sets.select("id", "size", "tokens").where("size > 6").mapInArrow(lambda batches: _parts(batches, percent), "part long, id long")
+    # smaller sets link with equal ones only, and those are one set by now
+    parts = sets.select("id", "size", "tokens").where(100 * F.col("size") >= percent * (F.col("size") + 1)).mapInArrow(lambda batches: _parts(batches, percent), "part long, id long")
     first = parts.groupBy("part").agg(F.min("id").alias("b"), F.max("id").alias("top")).where("top > b")
     groups = components(parts.join(first, "part").select(F.col("id").alias("a"), "b"))
     linked = components(_group_links(sets.select("id", "size", "tokens"), groups, percent, most, bins))

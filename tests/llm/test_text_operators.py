@@ -25,21 +25,21 @@ def prose(rng: random.Random, n: int) -> list[str]:
     return ["".join(rng.choices(["ta", "ri", "mo", "ne", "su", "la"], k=rng.randint(1, 4))) for _ in range(n)]
 
 
-def components_by_pairs(docs: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+def components_by_pairs(docs: dict[int, str | None], size: int = 4, percent: int = 85) -> dict[int, tuple[int, int]]:
     sets = {}
     for i, text in docs.items():
         words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
-        sets[i] = {tuple(words[k : k + 4]) for k in range(max(len(words) - 3, 1))} if words else set()
+        sets[i] = {tuple(words[k : k + size]) for k in range(max(len(words) - size + 1, 1))} if words else set()
     root = {i: i for i in docs}
     for a, b in combinations(sorted(docs), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((root[a], root[b]))
             root = {i: low if r == high else r for i, r in root.items()}
     return {i: (len(sets[i]), root[i]) for i in docs}
 
 
-@pytest.mark.parametrize("most", [2000, 16])
-def test_near_copies_match_all_pairs(spark, most):
+@pytest.mark.parametrize(("most", "size", "percent"), [(2000, 4, 85), (16, 4, 85), (2000, 5, 80)])
+def test_near_copies_match_all_pairs(spark, most, size, percent):
     """Chains of edits around the threshold, copies, short and blank texts; a small ``most`` splits the groups."""
     rng = random.Random(5)
     texts = [None, "", " \t\n", "one", "One", "one two three", "one two three four five", "É a b c d", "é a b c d"]
@@ -50,9 +50,12 @@ def test_near_copies_match_all_pairs(spark, most):
             for _ in range(edits):
                 words[rng.randrange(len(words))] = rng.choice(["x", "y", "z"]) * rng.randint(1, 9)
             texts.append(rng.choice([" ", "  ", "\n"]).join(words))
+    for n in range(5, 14):  # short texts, and the same with one more word at an end
+        words = [f"{w}{n}" for w in prose(rng, n)]
+        texts += [" ".join(words), " ".join([*words, "more"]), " ".join(["more", *words])]
     docs = dict(enumerate(texts))
-    got = jaccard_components(spark.createDataFrame([(i, t, "n") for i, t in docs.items()], DOCS), most=most).collect()
-    assert {r[0]: (r[1], r[2]) for r in got} == components_by_pairs(docs)
+    got = jaccard_components(spark.createDataFrame([(i, t, "n") for i, t in docs.items()], DOCS), size=size, percent=percent, most=most).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == components_by_pairs(docs, size, percent)
 
 
 def test_join_of_an_empty_table_and_of_repeated_rows(spark):
