@@ -13,8 +13,10 @@ chance alone, so false discoveries are controlled within each length class.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from math import erfc, log, log2, sqrt
 
 import numpy as np
@@ -29,7 +31,11 @@ KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: A run may end in padding; any other "=" stands between a name and its value.
+_RUN = re.compile(r"[A-Za-z0-9+/_-]{14,}(?:=+(?![A-Za-z0-9+/_=-]))?")
+_LEAST_RUN = 20
+#: Parts of paths and of joined names; "/", "-" and "_" can also belong to a key, so each way to split counts.
+_PIECES = tuple(map(re.compile, (r"[^/]+", r"[^_-]+", r"[^/+_-]+")))
 #: Patterns that hold wherever one of those above does; they pick the texts to look into.
 _HINTS = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]""", r"AKIA[A-Z0-9]{14}", r"[0-9a-f]{16}", r"[A-Za-z0-9+/_=-]{20}")
 
@@ -102,6 +108,24 @@ def evidence(run: str, log_rates: np.ndarray, level: float = 0.001) -> float | N
     return float(-len(codes) * log2(len(alphabet)) - log_rates[codes].sum() - log2(len(ALPHABETS)))
 
 
+def candidates(run: str, log_rates: np.ndarray) -> list[tuple[int, int, float | None]]:
+    """(start, end, evidence) of ``run`` and, if it is not random as a whole, of its long pieces between separators.
+
+    Of random pieces that overlap, only the one with the most evidence keeps it.
+    """
+    whole = evidence(run, log_rates)
+    if whole is not None:
+        return [(0, len(run), whole)]
+    spans = {m.span() for pattern in _PIECES for m in pattern.finditer(run) if m.end() - m.start() >= _LEAST_RUN} - {(0, len(run))}
+    tested = [(start, end, evidence(run[start:end], log_rates)) for start, end in sorted(spans)]
+    out, taken = [(0, len(run), None)], []
+    for start, end, bits in sorted(tested, key=lambda t: -1.0 if t[2] is None else t[2], reverse=True):
+        free = bits is not None and all(end <= low or high <= start for low, high in taken)
+        taken += [(start, end)] if free else []
+        out.append((start, end, bits if free else None))
+    return out
+
+
 def least_evidence(bits: dict[int, int], total: int, rate: float) -> float:
     """The smallest evidence to accept so that at most ``rate`` of what is accepted is expected to be text.
 
@@ -121,7 +145,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in blocks(batches, "text"):
         raw, _ = column_bytes(part["text"])
         texts = part["text"].filter(pc.fill_null(pc.match_substring_regex(part["text"], _HINTS[3]), False)).to_pylist()
-        runs = [m for t in texts for m in _RUN.findall(t)]
+        runs = [m for t in texts for m in _RUN.findall(t) if len(m) >= _LEAST_RUN]
         counts = np.bincount(raw, minlength=256).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array([*runs, None], pa.string()), pa.array([*[None] * len(runs), counts.tolist()], pa.list_(pa.int64()))], names=["run", "counts"])
 
@@ -137,9 +161,8 @@ def fit_secret_model(docs: DataFrame, text: str = "text", rate: float = 0.01) ->
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = batch["run"].to_pylist()
-            bits = [evidence(r, log_rates) for r in runs]
-            yield pa.RecordBatch.from_pydict({"class": pa.array([length_class(r) for r in runs], pa.int64()), "bits": pa.array([None if b is None else min(int(b // 1), 1000) for b in bits], pa.int64())})
+            tested = [(length_class(r[start:end]), bits) for r in batch["run"].to_pylist() for start, end, bits in candidates(r, log_rates)]
+            yield pa.RecordBatch.from_pydict({"class": pa.array([c for c, _ in tested], pa.int64()), "bits": pa.array([None if b is None else min(int(b // 1), 1000) for _, b in tested], pa.int64())})
 
     table = found.where("run IS NOT NULL").select("run").mapInArrow(measure, "class long, bits long").groupBy("class", "bits").count().collect()
     least = {}
@@ -154,14 +177,12 @@ def spans_of(text: str, model: SecretModel) -> list[tuple[int, int, int]]:
     found = [(m.start(), m.end(), 0) for m in _ASSIGN.finditer(text) if len(m[1]) >= 12]
     found += [(m.start(), m.end(), 1) for m in _ACCESS.finditer(text)] + [(m.start(), m.end(), 2) for m in _HEX.finditer(text)]
     known = sorted(found)
-    at, reach = 0, -1
+    starts, reach = [k[0] for k in known], [-1, *accumulate((k[1] for k in known), max)]
     for m in _RUN.finditer(text):
-        while at < len(known) and known[at][0] < m.end():
-            reach, at = max(reach, known[at][1]), at + 1
-        if reach <= m.start():
-            bits = evidence(m[0], model.log_rates)
-            if bits is not None and bits >= model.least.get(length_class(m[0]), float("inf")):
-                found.append((m.start(), m.end(), 3))
+        for a, b, bits in candidates(m[0], model.log_rates) if len(m[0]) >= _LEAST_RUN else ():
+            start, end = m.start() + a, m.start() + b
+            if bits is not None and reach[bisect_left(starts, end)] <= start and bits >= model.least.get(length_class(m[0][a:b]), float("inf")):
+                found.append((start, end, 3))
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 

@@ -147,6 +147,19 @@ def test_secrets_by_format_and_by_randomness(spark):
     assert fit_secret_model(docs.limit(0)).least == {}
 
 
+def test_random_keys_beside_names_and_in_paths(spark):
+    """All keys here are made up for the test."""
+    rng = random.Random(10)
+    plain, padded = "".join(rng.choices("ABCDEFGHabcdefghijkmnpqrstuvwxyz0123456789", k=40)), base64.b64encode(rng.randbytes(31)).decode()
+    dashed = base64.urlsafe_b64encode(rng.randbytes(33)).decode()
+    around = [("AWS_KEY=", padded, ""), ("https://site.example/get?sig=", plain, "&page=2"), ("A_LONG_NAME_OF_A_SETTING=", plain, "\n"),
+              ("https://site.example/all-files/of_users/", plain, "/my-first-page"), ("see/the_other/", dashed, "/page"), ("auth=", padded, " ok")]
+    docs = spark.createDataFrame([(i, "".join(t), "") for i, t in enumerate(around)] + [(100 + i, " ".join(prose(rng, 200)), "") for i in range(20)], DOCS)
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in find_secrets(docs, fit_secret_model(docs)).collect()}
+    assert [found[i] for i in range(len(around))] == [[("random", len(a), len(a + key))] for a, key, _ in around]
+    assert not any(found[i] for i in found if i >= 100)
+
+
 def test_randomness_battery():
     rng = random.Random(4)
     rejected = sum(min(randomness("".join(rng.choices("0123456789abcdef", k=64)), "0123456789abcdef")) < 0.001 for _ in range(500))
