@@ -17,6 +17,7 @@ from dutyframe.llm.shard_shuffle import shuffle_into_shards
 from dutyframe.llm.site_quality import score_quality
 from dutyframe.llm.toxicity import fit_toxicity, score_toxicity
 from dutyframe.llm.warc_zstd import read_archives, write_archives
+from dutyframe.llm.whitening import whiten
 from dutyframe.session import shared_dir
 from dutyframe.sources.tables import read_table
 
@@ -89,3 +90,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, from its text and from what is known of its source and of that source's language section."""
     docs = read_table(spark, root, "documents", ["doc_id", "text", "source", "lang"])
     return score_quality(docs, read_table(spark, root, "labels", ["doc_id", "quality"]), host="source", path="lang")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding on the eight strongest principal components, whitened, in long form."""
+    found = whiten(read_table(spark, root, "embeddings", ["vec_id", "embedding"]), components=8)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
