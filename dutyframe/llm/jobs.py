@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dutyframe.llm.byte_bpe import BytePairEncoding, decode_tokens, encode_texts, load_ranks
 from dutyframe.llm.chat_snapshots import format_chats
 from dutyframe.llm.decontaminate import contaminated
+from dutyframe.llm.divergence import source_divergence
 from dutyframe.llm.ngram_join import jaccard_components
 from dutyframe.llm.secrets import find_secrets, fit_secret_model
 from dutyframe.llm.shard_shuffle import shuffle_into_shards
@@ -96,3 +97,8 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every usable embedding on the eight strongest principal components, whitened, in long form."""
     found = whiten(read_table(spark, root, "embeddings", ["vec_id", "embedding"]), components=8)
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def divergence_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far apart the sources of each language are in word use, and the terms that set each source apart."""
+    return source_divergence(read_table(spark, root, "documents", ["text", "lang", "source"]), min_docs=30, top=50)

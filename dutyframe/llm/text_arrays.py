@@ -23,6 +23,10 @@ FOLD[65:91] += 32
 NOT_SPACE = np.ones(256, dtype=bool)
 NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 
+#: ASCII letters and all bytes of non-ASCII characters belong to a word.
+LETTERS = np.zeros(256, dtype=bool)
+LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
+
 #: Letters, digits and all bytes of non-ASCII characters belong to a word.
 WORD_CHARS = np.zeros(256, dtype=bool)
 WORD_CHARS[48:58] = WORD_CHARS[65:91] = WORD_CHARS[97:123] = WORD_CHARS[128:] = True
@@ -83,23 +87,31 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def word_hashes(raw: np.ndarray, bounds: np.ndarray, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word, in order, and the word bounds of each text."""
+def word_spans(raw: np.ndarray, bounds: np.ndarray, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word, in order, and the byte after its last; no word crosses from one text to the next."""
     inside = word_byte[raw]
-    n = len(raw)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    before, after = np.zeros(n, bool), np.zeros(n, bool)
+    before, after = np.zeros(len(raw), bool), np.zeros(len(raw), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
-    starts_at, ends_at = bounds[:-1], bounds[1:] - 1
     full = bounds[1:] > bounds[:-1]
-    before[starts_at[full]] = False
-    after[ends_at[full]] = False
-    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    up, down = _POWERS.of(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((FOLD[raw].astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
-    return mix64((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, bounds)
+    before[bounds[:-1][full]] = False
+    after[bounds[1:][full] - 1] = False
+    return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+
+
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+    """Hash of the bytes of each span; ``values`` holds another number for each byte, where a second hash is needed."""
+    up, down = _POWERS.of(len(raw))
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum((FOLD[raw].astype(np.uint64) + np.uint64(1) if values is None else values[raw]) * up[: len(raw)], out=sums[1:])
+    return mix64((sums[ends] - sums[starts]) * down[starts])
+
+
+def word_hashes(raw: np.ndarray, bounds: np.ndarray, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word, in order, and the word bounds of each text."""
+    if not len(raw):
+        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+    starts, ends = word_spans(raw, bounds, word_byte)
+    return span_hashes(raw, starts, ends), np.searchsorted(starts, bounds)
 
 
 def word_owners(word_bounds: np.ndarray) -> np.ndarray:
