@@ -13,6 +13,7 @@ from dutyframe.llm.chat_snapshots import format_chats
 from dutyframe.llm.decontaminate import contaminated
 from dutyframe.llm.divergence import source_divergence
 from dutyframe.llm.ngram_join import jaccard_components
+from dutyframe.llm.page_wrappers import extract_articles
 from dutyframe.llm.secrets import find_secrets, fit_secret_model
 from dutyframe.llm.shard_shuffle import shuffle_into_shards
 from dutyframe.llm.site_quality import score_quality
@@ -87,6 +88,11 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page, without what its site puts around it."""
+    return extract_articles(read_table(spark, root, "pages", ["page_id", "url", "html"]))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, from its text and from what is known of its source and of that source's language section."""
     docs = read_table(spark, root, "documents", ["doc_id", "text", "source", "lang"])
