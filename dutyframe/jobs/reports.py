@@ -28,15 +28,13 @@ def unit_value_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def hts8_panel_lines(spark: SparkSession, root: str) -> DataFrame:
     """Panel rows that a measure touches, with baseline, surcharge, override and final rate."""
-    return reports.adjusted_lines(
-        panel_lines(spark, root), read_table(spark, root, "partner_countries"), read_table(spark, root, "scheme_members")
-    )
+    lines, defaults = panel_lines(spark, root)
+    return reports.adjusted_lines(lines, read_table(spark, root, "partner_countries"), read_table(spark, root, "scheme_members"), defaults)
 
 
 def partner_quarter_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Import-weighted mean applied tariff per partner and quarter."""
     weights = durable(panels.build_weights(read_table(spark, root, "import_records")))
+    lines, defaults = panel_lines(spark, root)
     return reports.partner_exposure(
-        panel_lines(spark, root), weights, read_table(spark, root, "partner_countries"),
-        read_table(spark, root, "scheme_members"),
-    )
+        lines, weights, read_table(spark, root, "partner_countries"), read_table(spark, root, "scheme_members"), defaults)

@@ -1,9 +1,7 @@
 -- Every HTS8 line of each quarter's vintage for measures covering all products.
 
-WITH wild AS (
-    SELECT DISTINCT id FROM policy_measures WHERE lower(trim(regexp_replace(hs_scope_1, '\s+', ' ', 'g'))) IN ('all', 'all products', 'all tariff lines') OR lower(trim(regexp_replace(hs_scope_2, '\s+', ' ', 'g'))) IN ('all', 'all products', 'all tariff lines')
-), m AS (
-    SELECT DISTINCT id, CASE WHEN regexp_full_match(start_date, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE) END AS sd, CASE WHEN regexp_full_match(end_date, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE) END AS ed FROM policy_measures WHERE id IN (SELECT id FROM wild)
+WITH m AS (
+    SELECT DISTINCT id, CASE WHEN regexp_full_match(start_date, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE) END AS sd, CASE WHEN regexp_full_match(end_date, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE) END AS ed FROM policy_measures WHERE lower(trim(regexp_replace(hs_scope_1, '\s+', ' ', 'g'))) IN ('all', 'all products', 'all tariff lines') OR lower(trim(regexp_replace(hs_scope_2, '\s+', ' ', 'g'))) IN ('all', 'all products', 'all tariff lines')
 ), spans AS (
     SELECT id, sd, ed, CASE WHEN ed IS NULL OR ed > DATE '2025-07-01' THEN DATE '2025-07-01' ELSE ed END AS e
     FROM m WHERE sd IS NOT NULL

@@ -15,8 +15,20 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+# Size that the optimizer may give for a plan that is taken to be small without counting its rows.
+MAX_ESTIMATED_BYTES = 4 << 20
+
+
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    A tiny size estimate of the optimizer settles it without a job; the limit is low because
+    an estimate ignores how far exploded arrays multiply rows.  Otherwise at most max_rows + 1
+    rows are read.
+    """
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if 0 <= estimate <= min(MAX_ESTIMATED_BYTES, 8 * max_rows):
+        return True
     return df.limit(max_rows + 1).count() <= max_rows
 
 

@@ -470,11 +470,8 @@ def materialized_lines(raw: DataFrame, tree: DataFrame, concordance: DataFrame,
 
 
 def wildcard_lines(raw: DataFrame, tree: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
-    """(id, quarter, hts8) for measures whose id has any all-products scope."""
-    rows = measure_rows(raw)
-    wild_ids = rows.where(F.col("all_scope")).select("id").dropDuplicates()
-    # every row of a wildcard measure counts, whatever its own scope says
-    dated = rows.join(wild_ids, "id", "left_semi").select("id", "start_date", "end_date")
+    """(id, quarter, hts8) for the measure rows that have an all-products scope; other rows of their ids add nothing."""
+    dated = measure_rows(raw).where("all_scope").select("id", "start_date", "end_date")
     q = explode_quarters(dated, cutoff).withColumn("quarter_vintage", vintage_at("quarter"))
     q = q.select("id", "quarter", "quarter_vintage").dropDuplicates()
     return wildcard_quarter_lines(q, tree).select("id", "quarter", "hts8").dropDuplicates()

@@ -3,9 +3,8 @@
 1. Unit values (median dutiable value per unit) and trade weights from imports.
 2. The schedule baseline per quarter, line and partner: MFN, best preference,
    column 2, and the applied minimum.
-3. Surcharges and overrides per partner, line and quarter from the measures.
-4. The HTS8 panel: baseline plus surcharges, blended with overrides.
-5. The HS6 panel (trade-weighted and simple means restated in HS2012) and its
+3. The HTS8 panel: baseline plus surcharges, blended with overrides (see ``adjustments``).
+4. The HS6 panel (trade-weighted and simple means restated in HS2012) and its
    annual means.
 
 Each build is one lazy plan.  The panel is lines x partners x quarters, so
@@ -29,7 +28,7 @@ from dutyframe.operators.concordance import concordance_shares, harmonize_to_bas
 from dutyframe.operators.joins import broadcast_if_small, spread
 from dutyframe.operators.quantiles import exact_medians
 from dutyframe.operators.rollup import annualize, weighted_rollup
-from dutyframe.session import durable
+from dutyframe.plans.adjustments import with_terms
 from dutyframe.sources.outputs import read_panel
 
 UNIT_VALUE_START_YEAR = 2010
@@ -181,30 +180,7 @@ def build_baseline(schedule: DataFrame, unit_values: DataFrame | None, partners:
     )
 
 
-# ---------------------------------------------------------------- 3. adjustments
-
-
-def build_adjustments(measures: DataFrame, tree: DataFrame, concordance: DataFrame, partners: DataFrame,
-                      cutoff: str = ms.CUTOFF):
-    """(shifters, overrides) keyed by (i_iso3, hts8, quarter).
-
-    Surcharges are stacked per partner name, then names are resolved to ISO3
-    codes and re-summed.  Override rows are resolved before blending, so two
-    names of one partner blend into one row.  Unresolved names drop.
-    """
-    rows = durable(ms.measure_rows(measures))
-    shift_lines = ms.materialize_lines(ms.shifter_rows(rows), tree, concordance, cutoff, distinct=False)
-    by_name = ms.stack_shifters(shift_lines)
-    shifters = ms.resolve_partner_names(by_name, partners).where(F.col("i_iso3").isNotNull())
-    shifters = shifters.groupBy("i_iso3", "hts8", "quarter").agg(F.sum("shifter_adval").alias("shifter_adval"))
-    ov_lines = ms.materialize_lines(ms.override_rows(rows), tree, concordance, cutoff, distinct=False)
-    ov_lines = ms.resolve_partner_names(ov_lines, partners).where(F.col("i_iso3").isNotNull())
-    overrides = ms.blend_overrides(ov_lines.drop("partner"), partner="i_iso3")
-    overrides = overrides.withColumn("ov_share", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("ov_share"))))
-    return shifters, overrides
-
-
-# ---------------------------------------------------------------- 4. HTS8 panel
+# ---------------------------------------------------------------- 3. HTS8 panel
 
 
 def blend_final_rate(df: DataFrame) -> DataFrame:
@@ -218,69 +194,33 @@ def blend_final_rate(df: DataFrame) -> DataFrame:
     )
 
 
-def adjustments_by_line(shifters: DataFrame, overrides: DataFrame) -> DataFrame:
-    """(quarter, hts8, adj): each line's surcharges and overrides as a map from ISO3 code.
-
-    A map holds at most one entry per partner code, so its size is bounded
-    by the partner dimension.  Attaching it per line lets the panel look a
-    partner's adjustment up in place instead of shuffling the whole
-    lines x partners grid to join it.  Both inputs have one row per (i_iso3,
-    hts8, quarter); they are stacked and merged per key, which equals their
-    full outer join, and when both arrive clustered by (quarter, hts8) the
-    merge and the map build need no shuffle.
-    """
-    keys = ["i_iso3", "hts8", "quarter"]
-    none = F.lit(None).cast("double")
-    s = shifters.select(*keys, "shifter_adval", none.alias("ov_share"), none.alias("ov_rate"))
-    o = overrides.select(*keys, none.alias("shifter_adval"), "ov_share", "ov_rate")
-    both = s.unionByName(o).where(F.col("i_iso3").isNotNull()).groupBy("quarter", "hts8", "i_iso3").agg(
-        F.sum("shifter_adval").alias("shifter_adval"), F.max("ov_share").alias("ov_share"),
-        F.max("ov_rate").alias("ov_rate"),
-    )
-    entry = F.struct("i_iso3", F.struct("shifter_adval", "ov_share", "ov_rate").alias("a"))
-    return both.groupBy("quarter", "hts8").agg(F.map_from_entries(F.collect_list(entry)).alias("adj"))
-
-
-def attach_adjustments(lines: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """Left-join the per-line adjustment maps of ``adjustments_by_line`` to the line rows.
-
-    Both sides are spread over a fixed number of partitions by the join key,
-    so the join needs no further shuffle and the partner cross that follows
-    runs in that many tasks.
-    """
-    return spread(lines, "quarter", "hts8").join(spread(adjustments, "quarter", "hts8"), ["quarter", "hts8"], "left")
-
-
-def adjusted_rates(grid: DataFrame, keep=()) -> DataFrame:
-    """Look each partner's adjustments up in the line's map and blend them with the schedule rate."""
-    a = F.try_element_at(F.col("adj"), F.col("i_iso3"))
-    return blend_final_rate(grid.select(
+def adjusted_rates(grid: DataFrame, keep=(), defaults: DataFrame | None = None) -> DataFrame:
+    """Look each partner's surcharge and override up and blend them with the schedule rate."""
+    return blend_final_rate(with_terms(grid, defaults).select(
         "quarter", "i_iso3", "hts8", *keep, "mfn_ave", "pref_ave", "col2_ave",
-        F.col("applied_ave").alias("schedule_ave"),
-        a["shifter_adval"].alias("shifter_adval"), a["ov_share"].alias("ov_share"), a["ov_rate"].alias("ov_rate"),
+        F.col("applied_ave").alias("schedule_ave"), "terms.shifter_adval", "terms.ov_share", "terms.ov_rate",
     ))
 
 
 def build_hts8_panel(lines: DataFrame, partners: DataFrame, scheme_members: DataFrame,
-                     adjustments: DataFrame | None, listed=sch.COLUMN2_PARTNERS, keep=()) -> DataFrame:
+                     defaults: DataFrame | None = None, listed=sch.COLUMN2_PARTNERS, keep=()) -> DataFrame:
     """Quarterly applied tariff per partner and HTS8 line.
 
     The schedule rate is the baseline; surcharges add to it; an override
-    replaces its share of the quarter.  ``adjustments`` is the per-line table
-    of ``adjustments_by_line``; it is joined to the line rows (one row per
-    quarter and line) before the partner cross.  Pass None when the line rows
-    already carry it.  ``keep`` names further line columns to carry into the
-    output unchanged (and with them the line rows' partitioning).
+    replaces its share of the quarter.  ``lines`` carry the adjustment maps of
+    ``adjustments.attach_adjustments`` (one row per quarter and line), and
+    ``defaults`` are the terms on lines that no map names.  ``keep`` names
+    further line columns to carry into the output unchanged (and with them the
+    line rows' partitioning).
     """
-    with_adj = lines if adjustments is None else attach_adjustments(lines, adjustments)
-    out = adjusted_rates(expand_to_partners(with_adj, partners, scheme_members, listed), keep)
+    out = adjusted_rates(expand_to_partners(lines, partners, scheme_members, listed), keep, defaults)
     return ms.with_quarter_labels(out).select(
         "year", "qtr", "yearq", "quarter", "i_iso3", "hts8", "applied_ave", "schedule_ave",
         "mfn_ave", "pref_ave", "col2_ave", *keep,
     )
 
 
-# ---------------------------------------------------------------- 5. HS6 panels
+# ---------------------------------------------------------------- 4. HS6 panels
 
 HS6_VALUES = ("tariff_weighted", "schedule_weighted", "tariff_simple", "schedule_simple")
 
@@ -303,7 +243,7 @@ def hs6_line_rows(lines: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def build_hs6_panel(line_rows: DataFrame, partners: DataFrame, scheme_members: DataFrame,
-                    correlation: DataFrame, listed=sch.COLUMN2_PARTNERS) -> DataFrame:
+                    correlation: DataFrame, defaults: DataFrame | None = None, listed=sch.COLUMN2_PARTNERS) -> DataFrame:
     """Trade-weighted and simple mean tariffs per partner, HS6 (in HS2012 codes) and quarter.
 
     ``line_rows`` come from ``hs6_line_rows`` over lines that carry their
@@ -315,7 +255,7 @@ def build_hs6_panel(line_rows: DataFrame, partners: DataFrame, scheme_members: D
     code), since a year never spans two vintages.
     """
     keep = ("hs6", "s_h8_in_h6", "_year")
-    return roll_up_panel(build_hts8_panel(line_rows, partners, scheme_members, None, listed, keep=keep), correlation)
+    return roll_up_panel(build_hts8_panel(line_rows, partners, scheme_members, defaults, listed, keep=keep), correlation)
 
 
 def roll_up_panel(grid: DataFrame, correlation: DataFrame) -> DataFrame:

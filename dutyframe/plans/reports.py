@@ -12,6 +12,7 @@ from dutyframe.operators import schedule as sch
 from dutyframe.operators.joins import broadcast_if_small, spread
 from dutyframe.operators.rollup import weighted_rollup
 from dutyframe.plans import panels
+from dutyframe.plans.adjustments import with_terms
 
 PEAK_RATE = 0.15
 TOLERANCE = 1e-9
@@ -84,20 +85,19 @@ def unit_value_coverage(schedule: DataFrame, unit_values: DataFrame, chapters=pa
     )
 
 
-def adjusted_lines(lines: DataFrame, partners: DataFrame, scheme_members: DataFrame) -> DataFrame:
+def adjusted_lines(lines: DataFrame, partners: DataFrame, scheme_members: DataFrame, defaults: DataFrame | None = None) -> DataFrame:
     """The panel rows that a surcharge or an override touches, with all parts of the rate side by side."""
-    grid = panels.expand_to_partners(lines.where(F.col("adj").isNotNull()), partners, scheme_members)
-    touched = grid.where(F.map_contains_key("adj", F.col("i_iso3")))
-    return panels.adjusted_rates(touched).select(
-        "quarter", "i_iso3", "hts8", "schedule_ave", "shifter_adval", "ov_share", "ov_rate", "applied_ave",
-    )
+    grid = with_terms(panels.expand_to_partners(lines, partners, scheme_members), defaults).where("terms is not null")
+    rates = grid.select("quarter", "i_iso3", "hts8", F.col("applied_ave").alias("schedule_ave"), "terms.*")
+    return panels.blend_final_rate(rates)
 
 
-def partner_exposure(lines: DataFrame, weights: DataFrame, partners: DataFrame, scheme_members: DataFrame) -> DataFrame:
+def partner_exposure(lines: DataFrame, weights: DataFrame, partners: DataFrame, scheme_members: DataFrame,
+                     defaults: DataFrame | None = None) -> DataFrame:
     """Mean tariff per partner and quarter over all lines, simple and weighted by the lines' mean annual imports."""
     value = weights.select("hts8", "w8_main").dropDuplicates(["hts8"])
     rows = spread(lines.join(broadcast_if_small(value), "hts8", "left"), "quarter", "hts8")
-    grid = panels.build_hts8_panel(rows, partners, scheme_members, None, keep=("w8_main",))
+    grid = panels.build_hts8_panel(rows, partners, scheme_members, defaults, keep=("w8_main",))
     return weighted_rollup(
         grid, ["i_iso3", "quarter"],
         {"applied_ave": ("tariff_weighted", "tariff_simple"), "schedule_ave": ("schedule_weighted", "schedule_simple")},
