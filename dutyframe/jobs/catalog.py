@@ -85,6 +85,7 @@ JOBS = {
     "hts8_panel": panels.hts8_panel,
     "hs6_panel": panels.hs6_panel,
     "annual_hs6_panel": panels.annual_hs6_panel,
+    "day_weighted_panel": panels.day_weighted_panel,
     "hts8_panel_lines": reports.hts8_panel_lines,
     "partner_quarter_exposure": reports.partner_quarter_exposure,
     "preference_margins": reports.preference_margins,

@@ -70,19 +70,30 @@ def build_weights(imports: DataFrame, years=WEIGHT_YEARS) -> DataFrame:
 # ---------------------------------------------------------------- 2. baseline
 
 
-def attach_unit_values(snap: DataFrame, unit_values: DataFrame | None) -> DataFrame:
+def attach_unit_values(snap: DataFrame, unit_values: DataFrame | None, choose=F.min) -> DataFrame:
     """Add u1 and u2: the unit values of the line's two quantity codes (null when unknown).
 
-    Without a unit value table the stand-in values are used.
+    Where a code has several values, ``choose`` takes one.  Without a unit value table the
+    stand-in values are used.
     """
     if unit_values is None:
         return snap.withColumn("u1", F.lit(sch.STAND_IN_U1)).withColumn("u2", F.lit(sch.STAND_IN_U2))
-    uv = unit_values.groupBy("hts8", "quantity_code").agg(F.min("unit_value").alias("_uv"))
+    uv = unit_values.groupBy("hts8", "quantity_code").agg(choose("unit_value").alias("_uv"))
     u1 = uv.select("hts8", F.col("quantity_code").alias("quantity_1_code"), F.col("_uv").alias("u1"))
     u2 = uv.select("hts8", F.col("quantity_code").alias("quantity_2_code"), F.col("_uv").alias("u2"))
     return snap.join(u1, ["hts8", "quantity_1_code"], "left").join(u2, ["hts8", "quantity_2_code"], "left")
 
 
+def row_rates(rows: DataFrame, schedule: DataFrame) -> list[Column]:
+    """MFN and column-2 AVE of schedule rows with u1 and u2, and the array of their known scheme rates."""
+    u1, u2, regimes, schemes = F.col("u1"), F.col("u2"), set(sch.rate_regimes(schedule)), []
+    for col, stem in sch.indicator_columns(schedule):
+        rate = sch.regime_ave(rows, stem, u1, u2) if stem in regimes else F.lit(0.0)
+        schemes.append(F.struct(F.col(col).alias("indicator"), rate.cast("double").alias("rate")))
+    known = F.filter(F.array(*schemes).cast("array<struct<indicator:string,rate:double>>"), lambda s: s["indicator"].isNotNull() & s["rate"].isNotNull())
+    return [sch.regime_ave(rows, "mfn", u1, u2).alias("mfn_ave"), sch.regime_ave(rows, "col2", u1, u2).alias("col2_ave"), known.alias("scheme_rates")]
+
+
 def quarter_line_rates(schedule: DataFrame, unit_values: DataFrame | None, first=sch.PANEL_FIRST_QUARTER,
                        last=sch.PANEL_LAST_QUARTER, chapters=EXCLUDED_CHAPTERS) -> DataFrame:
     """Per (quarter, hts8): smallest MFN and column-2 AVE and the array of scheme rates."""
@@ -92,22 +103,11 @@ def quarter_line_rates(schedule: DataFrame, unit_values: DataFrame | None, first
     # (small) schedule first so that work does not stay in its few scan tasks.
     snap = sch.drop_chapters(sch.snapshots(spread(schedule, "hts8"), cal, "quarter"), chapters)
     snap = attach_unit_values(snap, unit_values)
-    u1, u2 = F.col("u1"), F.col("u2")
-    regimes = set(sch.rate_regimes(schedule))
-    scheme_structs = []
-    for col, stem in sch.indicator_columns(schedule):
-        rate = sch.regime_ave(snap, stem, u1, u2) if stem in regimes else F.lit(0.0)
-        scheme_structs.append(F.struct(F.col(col).alias("indicator"), rate.cast("double").alias("rate")))
-    rows = snap.select(
-        "quarter", "hts8",
-        sch.regime_ave(snap, "mfn", u1, u2).alias("mfn_ave"),
-        sch.regime_ave(snap, "col2", u1, u2).alias("col2_ave"),
-        F.filter(F.array(*scheme_structs), lambda s: s["indicator"].isNotNull() & s["rate"].isNotNull()).alias("_sr"),
-    )
+    rows = snap.select("quarter", "hts8", *row_rates(snap, schedule))
     return rows.groupBy("quarter", "hts8").agg(
         F.min("mfn_ave").alias("mfn_ave"),
         F.min("col2_ave").alias("col2_ave"),
-        F.array_distinct(F.flatten(F.collect_list("_sr"))).alias("scheme_rates"),
+        F.array_distinct(F.flatten(F.collect_list("scheme_rates"))).alias("scheme_rates"),
     )
 
 
