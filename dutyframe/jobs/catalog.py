@@ -27,6 +27,8 @@ JOBS = {
     "approx_partners_per_line": imports.approx_partners_per_line,
     "approx_value_quantiles": imports.approx_value_quantiles,
     "duty_estimate": imports.duty_estimate,
+    "trade_split_shares": imports.trade_split_shares,
+    "unit_value_windows": imports.unit_value_windows,
     "clean_import_records": streams.clean_import_records,
     "latest_import_records": imports.clean_import_records,
     "stream_import_totals": streams.stream_import_totals,
@@ -81,6 +83,7 @@ JOBS = {
     "measure_overrides": measures.measure_overrides,
     "exemption_relief": measures.exemption_relief,
     "measure_trade_coverage": measures.measure_trade_coverage,
+    "partner_name_candidates": measures.partner_name_candidates,
     "baseline_rates": panels.baseline_rates,
     "hts8_panel": panels.hts8_panel,
     "hs6_panel": panels.hs6_panel,
@@ -90,6 +93,7 @@ JOBS = {
     "partner_quarter_exposure": reports.partner_quarter_exposure,
     "preference_margins": reports.preference_margins,
     "tariff_profiles": reports.tariff_profiles,
+    "tariffs_by_product_level": reports.tariffs_by_product_level,
     "unit_value_coverage": reports.unit_value_coverage,
 }
 

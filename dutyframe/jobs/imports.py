@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,11 @@ from dutyframe.operators import audits
 from dutyframe.operators import imports as imp
 from dutyframe.operators import notices as nt
 from dutyframe.operators import schedule as sch
+from dutyframe.operators import split_shares
 from dutyframe.operators.concordance import concordance_shares
 from dutyframe.plans import panels
+from dutyframe.session import shared_dir
+from dutyframe.sources.outputs import write_table
 from dutyframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -128,3 +132,14 @@ def duty_estimate(spark: SparkSession, root: str, first_year: int = 2013, last_y
         F.coalesce(F.sum(F.when(F.col("mfn_ave").isNotNull(), F.col("value"))), F.lit(0.0)).alias("rated_value"),
         F.coalesce(F.sum(F.col("value") * F.col("mfn_ave")), F.lit(0.0)).alias("duty"),
     )
+
+
+def trade_split_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Shares by which later HS6 codes divide over HS2012 codes, estimated from imports."""
+    return split_shares.trade_split_shares(_imports(spark, root), read_table(spark, root, "vintage_correlation"))
+
+
+def unit_value_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Typical unit value per line for every run of import years, from stored yearly summaries."""
+    path = write_table(imp.yearly_unit_value_summaries(_imports(spark, root)), f"{shared_dir(spark)}/unit-value-summaries-{uuid.uuid4().hex}")
+    return imp.unit_values_by_run(spark.read.parquet(path))

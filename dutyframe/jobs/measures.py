@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dutyframe.operators import exact_scopes as es
 from dutyframe.operators import measures as ms
+from dutyframe.operators import name_candidates
 from dutyframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -111,3 +112,8 @@ def measure_trade_coverage(spark: SparkSession, root: str) -> DataFrame:
         _measures(spark, root), read_table(spark, root, "import_records"), read_table(spark, root, "partner_countries"),
         read_table(spark, root, "partner_aliases"), _tree(spark, root), _concordance(spark, root),
     )
+
+
+def partner_name_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """The three most likely partners for each partner name that no table knows."""
+    return name_candidates.partner_name_candidates(_measures(spark, root), read_table(spark, root, "partner_countries"), read_table(spark, root, "partner_aliases"))

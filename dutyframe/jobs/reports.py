@@ -38,3 +38,10 @@ def partner_quarter_exposure(spark: SparkSession, root: str) -> DataFrame:
     lines, defaults = panel_lines(spark, root)
     return reports.partner_exposure(
         lines, weights, read_table(spark, root, "partner_countries"), read_table(spark, root, "scheme_members"), defaults)
+
+
+def tariffs_by_product_level(spark: SparkSession, root: str) -> DataFrame:
+    """Mean schedule tariffs per partner and quarter for HS6 codes, headings, chapters and all products."""
+    weights = durable(panels.build_weights(read_table(spark, root, "import_records")))
+    lines = durable(panels.baseline_lines(read_table(spark, root, "tariff_schedule"), None))
+    return reports.product_level_means(lines, weights, read_table(spark, root, "partner_countries"), read_table(spark, root, "scheme_members"))

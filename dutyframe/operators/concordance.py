@@ -13,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dutyframe.operators.joins import broadcast_if_small, spread
-from dutyframe.session import shared_dir
-
 from dutyframe.functions.codes import normalize_code
+from dutyframe.operators.components import connected_labels
+from dutyframe.operators.joins import broadcast_if_small, spread
 
 BASE_VINTAGE = "HS2012"
 FULL_SHARE_RELATIONSHIPS = ("1:1", "n:1")
@@ -165,37 +164,11 @@ def harmonize_to_base(df: DataFrame, keys, values, count_col: str, shares: DataF
     return out.select(*keys, code_col, *values, count_col)
 
 
-def vintage_families(concordance: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Connected components of (vintage, hs6) nodes linked by concordance rows.
-
-    Min-label propagation: every node starts with its own label
-    ``vintage:hs6`` and repeatedly takes the smallest label among itself and
-    its neighbours until no label changes.  Each round is a join and an
-    aggregate over the edge list; rounds are checkpointed so the lineage stays
-    short.  The loop runs until the labels are stable.
-    """
-    shared_dir(concordance.sparkSession)
+def vintage_families(concordance: DataFrame) -> DataFrame:
+    """Connected groups of (vintage, hs6) codes linked by concordance rows, named by their smallest code."""
     links = clean_concordance(concordance)
-    a = F.concat_ws(":", "from_vintage", "hs6_from")
-    b = F.concat_ws(":", "to_vintage", "hs6_to")
-    edges = links.select(a.alias("src"), b.alias("dst"))
-    edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).dropDuplicates()
-    edges = edges.checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).dropDuplicates()
-    labels = nodes.withColumn("family", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "family"
-        )
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("family").alias("family")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("family", "_old"), "node").where(
-            F.col("family") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("vintage families did not converge")
+    labels = connected_labels(links.select(
+        F.concat_ws(":", "from_vintage", "hs6_from").alias("src"), F.concat_ws(":", "to_vintage", "hs6_to").alias("dst")))
     sizes = labels.groupBy("family").agg(F.count("*").alias("family_size"))
     out = labels.join(sizes, "family")
     parts = F.split("node", ":")

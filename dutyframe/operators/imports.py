@@ -232,3 +232,33 @@ def clean_records(imports: DataFrame) -> DataFrame:
         "record_id", "year", "month", "hts10", "hts8", "hs6", "cty_code",
         "gen_qy1_yr", "gen_qy2_yr", "dut_val_yr", "gen_val_yr", "con_val_yr", "received_at",
     )
+
+
+# Size parameter of the stored sketches: a rank is off by about 0.2 % of the values, far below 1 %.
+SKETCH_K = 2000
+
+
+def yearly_unit_value_summaries(imports: DataFrame, first_year: int = 2010, last_year: int = 2024) -> DataFrame:
+    """One row per (year, hts8): the record count and a mergeable quantile sketch of each unit value.
+
+    Sketches have a bounded size, so a summary of all years stays small however many records there are.
+    """
+    rows = row_unit_values(imports.where(F.col("year").between(first_year, last_year)))
+    return rows.groupBy("year", "hts8").agg(
+        F.count("*").alias("n_records"), F.count("uv_q1").alias("n_q1"), F.count("uv_q2").alias("n_q2"),
+        F.kll_sketch_agg_double("uv_q1", SKETCH_K).alias("sketch_q1"), F.kll_sketch_agg_double("uv_q2", SKETCH_K).alias("sketch_q2"))
+
+
+def unit_values_by_run(summaries: DataFrame) -> DataFrame:
+    """Typical unit values per line for every run of years, from the yearly summaries alone.
+
+    Each value's rank lies within 1 % of the middle of the run's values; a line without values has null.
+    """
+    years = summaries.select("year").dropDuplicates()
+    runs = years.select(F.col("year").alias("first_year")).join(F.broadcast(years.select(F.col("year").alias("last_year"))), F.col("first_year") <= F.col("last_year"))
+    rows = summaries.join(F.broadcast(runs), F.col("year").between(F.col("first_year"), F.col("last_year")))
+    merged = rows.groupBy("first_year", "last_year", "hts8").agg(
+        F.sum("n_records").alias("n_records"), F.sum("n_q1").alias("n_q1"), F.sum("n_q2").alias("n_q2"),
+        F.kll_merge_agg_double("sketch_q1", SKETCH_K).alias("sketch_q1"), F.kll_merge_agg_double("sketch_q2", SKETCH_K).alias("sketch_q2"))
+    middle = lambda q: F.when(F.col(f"n_{q}") > 0, F.kll_sketch_get_quantile_double(f"sketch_{q}", F.lit(0.5))).alias(f"approx_uv_{q}")
+    return merged.select("first_year", "last_year", "hts8", "n_records", middle("q1"), middle("q2"))

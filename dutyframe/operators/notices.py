@@ -70,3 +70,36 @@ def cited_value_by_year(lines: DataFrame, codes: DataFrame) -> DataFrame:
     return out.withColumn(
         "share", F.when(F.col("total_value") != 0, F.col("cited_value") / F.col("total_value"))
     )
+
+
+# A dotted code as scanning may leave it: it may touch other digits.
+SCANNED_HTS8 = r"[0-9]{4}\.[0-9]{2}\.[0-9]{2}"
+
+
+def _one_digit_masks(code: str):
+    """The code eight times, each time with another digit hidden."""
+    return F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: F.overlay(F.col(code), F.lit("_"), i))
+
+
+def scanned_codes(notices: DataFrame, valid: DataFrame) -> DataFrame:
+    """Codes in scanned notices, with misread digits led back to the valid codes (``hts8``) they can stand for.
+
+    One row per notice and code as read: ``status`` is valid, repaired (exactly one valid code
+    differs in a single digit; it becomes ``hts8``), ambiguous (several do) or unknown.  Every
+    valid code is filed under its eight masks, so a misread code finds its neighbours by equal
+    keys.  Each distinct code is looked up once, however many notices hold it.
+    """
+    found = notices.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(SCANNED_HTS8), 0)).alias("_c"))
+    read = found.select("doc_id", F.regexp_replace("_c", r"\.", "").alias("read_code")).dropDuplicates()
+    read = read.where(~F.substring("read_code", 1, 2).isin(list(EXCLUDED_CHAPTERS)))
+    valid = valid.select("hts8").dropDuplicates()
+    misread = read.select("read_code").dropDuplicates().join(valid, F.col("read_code") == F.col("hts8"), "left_anti")
+    near = misread.select("read_code", F.explode(_one_digit_masks("read_code")).alias("mask")).join(
+        valid.select("hts8", F.explode(_one_digit_masks("hts8")).alias("mask")), "mask", "left")
+    looked_up = near.groupBy("read_code").agg(F.count("hts8").alias("n_candidates"), F.min("hts8").alias("hts8"))
+    status = F.when(F.col("n_candidates").isNull(), "valid").when(F.col("n_candidates") == 0, "unknown").when(
+        F.col("n_candidates") == 1, "repaired").otherwise("ambiguous")
+    return read.join(looked_up, "read_code", "left").select(
+        "doc_id", "read_code", status.alias("status"),
+        F.when(F.col("n_candidates").isNull(), F.col("read_code")).when(F.col("n_candidates") == 1, F.col("hts8")).alias("hts8"),
+        F.coalesce("n_candidates", F.lit(0).cast("long")).alias("n_candidates"))

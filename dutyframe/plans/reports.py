@@ -103,3 +103,31 @@ def partner_exposure(lines: DataFrame, weights: DataFrame, partners: DataFrame,
         {"applied_ave": ("tariff_weighted", "tariff_simple"), "schedule_ave": ("schedule_weighted", "schedule_simple")},
         weight="w8_main", basis="applied_ave", count_name="n_lines",
     )
+
+
+LEVELS = {"hs6": 6, "heading": 4, "chapter": 2}
+
+
+def product_level_means(lines: DataFrame, weights: DataFrame, partners: DataFrame, scheme_members: DataFrame) -> DataFrame:
+    """Weighted and simple mean rates per partner and quarter for HS6 codes, headings, chapters and all products.
+
+    All levels are means over lines.  The grid is summed once per HS6 code, where it is made, and
+    grouping sets add these few sums up to every level.
+    """
+    value = weights.select("hts8", "w8_main").dropDuplicates(["hts8"])
+    rows = lines.join(value, "hts8", "left").withColumn("hs6", F.substring("hts8", 1, 6))
+    grid = panels.expand_to_partners(spread(rows, "quarter", "hs6"), partners, scheme_members)
+    rate, both = F.col("applied_ave"), F.col("applied_ave").isNotNull() & F.col("w8_main").isNotNull()
+    sums = grid.groupBy("i_iso3", "quarter", "hs6").agg(
+        F.count(rate).alias("n"), F.sum(rate).alias("total"), F.sum(F.when(both, rate * F.col("w8_main"))).alias("weighted"), F.sum(F.when(both, F.col("w8_main"))).alias("weight"))
+    keys = ["i_iso3", "quarter"]
+    for name, width in LEVELS.items():
+        sums = sums.withColumn(name, F.substring("hs6", 1, width))
+    sets = [[*keys, name] for name in LEVELS] + [keys]
+    level = F.lit("total")
+    for name in LEVELS:
+        level = F.when(F.grouping(name) == 0, name).otherwise(level)
+    means = sums.groupingSets(sets, *keys, *LEVELS).agg(
+        level.alias("level"), F.sum("n").alias("n_hts8"), F.try_divide(F.sum("weighted"), F.sum("weight")).alias("tariff_weighted"),
+        F.try_divide(F.sum("total"), F.sum("n")).alias("tariff_simple"))
+    return means.select(*keys, "level", F.coalesce(*LEVELS, F.lit("all")).alias("code"), "n_hts8", "tariff_weighted", "tariff_simple")
