@@ -397,7 +397,7 @@ def schedule_overlaps(schedule: DataFrame) -> DataFrame:
         & ((F.col("b1") < F.col("b2")) | ((F.col("b1") == F.col("b2")) & (F.col("r1") < F.col("r2"))))
     )
     days = F.datediff(F.least("e1", "e2"), F.greatest("b1", "b2"))
-    copies = rows.where(F.col("_copies") > 1).select(
+    copies = rows.where((F.col("_copies") > 1) & (F.col("begin_date") < F.col("end_date"))).select(
         "schedule_year", "hts8", F.col("begin_date").alias("b1"), F.col("begin_date").alias("b2"),
         F.datediff("end_date", "begin_date").alias("_days"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dutyframe.functions.dates import vintage_at
@@ -32,6 +32,11 @@ class Adjustments(NamedTuple):
     tree_lines: DataFrame
 
 
+def is_rated() -> Column:
+    """Measure rows that can change an ad valorem rate."""
+    return (F.col("rate_type") == "adval") & F.col("effect").isin("adjust", "exemption", "override")
+
+
 def partner_quarters(rows: DataFrame, codes: DataFrame, cutoff: str = ms.CUTOFF) -> DataFrame:
     """Measure rows per partner and quarter in force, with the quarter's code edition; unknown names drop."""
     q = ms.explode_quarters(ms.split_partners(rows, keep_empty=False), cutoff).withColumn("name_key", ms.name_key("partner"))
@@ -55,17 +60,17 @@ def combine_terms(contributions: DataFrame) -> DataFrame:
 
 
 def build_adjustments(measures: DataFrame, tree: DataFrame, concordance: DataFrame, partners: DataFrame,
-                      aliases: DataFrame | None = None, exact_lines: bool = False, cutoff: str = ms.CUTOFF) -> Adjustments:
+                      aliases: DataFrame | None = None, exact_lines: bool = False, quarters: list | None = None, cutoff: str = ms.CUTOFF) -> Adjustments:
     """What the measures add to or put in place of the schedule rates.
 
     With ``aliases``, names that no partner has are also looked up among other spellings and
     former names.  With ``exact_lines``, a measure covers the lines it lists and not the
-    other lines of their HS6 groups.
+    other lines of their HS6 groups.  ``quarters`` limits the result to some quarters.
     """
-    rated = (F.col("rate_type") == "adval") & F.col("effect").isin("adjust", "exemption", "override")
-    rows = durable(ms.measure_rows(measures).where(rated))
+    rows = durable(ms.measure_rows(measures).where(is_rated()))
     codes = ms.partner_name_index(partners) if aliases is None else partner_codes(partners, aliases)
-    held = durable(partner_quarters(rows, codes, cutoff))
+    held = partner_quarters(rows, codes, cutoff)
+    held = durable(held if quarters is None else held.where(F.col("quarter").isin(quarters)))
     lines = (listed_lines if exact_lines else ms.row_lines_by_vintage)(rows, tree, concordance)
     listed = durable(held.where(~F.col("all_scope")).join(spread(lines, "_row", "hts8"), ["_row", "vintage"]))
     all_products, tree_lines = held.where("all_scope"), durable(ms.tree_lines(tree))
