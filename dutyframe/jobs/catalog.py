@@ -7,7 +7,7 @@ partition columns of the written result (none for small tables).
 
 from __future__ import annotations
 
-from dutyframe.jobs import concordance, imports, interventions, measures, notices, panels, reports, schedule
+from dutyframe.jobs import concordance, imports, interventions, measures, notices, panels, reports, schedule, trade
 from dutyframe.streaming import jobs as streams
 
 JOBS = {
@@ -94,6 +94,9 @@ JOBS = {
     "preference_margins": reports.preference_margins,
     "tariff_profiles": reports.tariff_profiles,
     "tariffs_by_product_level": reports.tariffs_by_product_level,
+    "program_duties": trade.program_duties,
+    "tariff_index": trade.tariff_index,
+    "import_tariff_elasticity": trade.import_tariff_elasticity,
     "unit_value_coverage": reports.unit_value_coverage,
 }
 
