@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dutyframe.llm.components import components
@@ -30,6 +30,8 @@ from dutyframe.llm.set_trie import linked_groups
 from dutyframe.llm.text_arrays import NOT_SPACE, blocks, column_bytes, mix64, shingles, word_hashes
 from dutyframe.session import durable
 
+#: Text, or n-grams, that one task compares at a time; the number of tasks follows from the data.
+TASK_BYTES = 8 << 20
 _LOW = np.uint64((1 << 40) - 1)
 _NOBODY = np.uint16(65535)
 _ASKED = "bucket long, block long, ids binary, sizes binary, owners binary, low binary, high binary"
@@ -65,10 +67,10 @@ def _spread(batches: Iterator[pa.RecordBatch], size: int, buckets: int) -> Itera
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """For one bucket: which n-grams that a block holds once are in another block too."""
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For one bucket, a partition of its own: which n-grams that a block holds once are in another block too."""
     out, asked = [], []
-    for row in table.to_pylist():
+    for row in (r for b in batches for r in b.to_pylist()):
         if row["high"] is None:
             out.append((row["block"], row["ids"], row["sizes"], row["owners"], row["low"]))
         else:
@@ -89,7 +91,7 @@ def _answer(table: pa.Table) -> pa.Table:
         out += [(r["block"], None, None, owners[a:b].tobytes(), tokens[a:b].tobytes()) for r, a, b in zip(asked, edges, edges[1:], strict=False) if b > a]
     types = [pa.int64(), *[pa.binary()] * 4]
     columns = zip(*out, strict=True) if out else [[]] * 5
-    return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["block", "ids", "sizes", "owners", "tokens"])
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["block", "ids", "sizes", "owners", "tokens"])
 
 
 def _gather(table: pa.Table, percent: int) -> pa.Table:
@@ -162,6 +164,11 @@ def _join_units(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
+def _pieces(df: DataFrame, size: Column) -> int:
+    """Into how many parts to deal ``df`` so that each has about ``TASK_BYTES`` by the sum of ``size``."""
+    return max(1, -(-(df.agg(F.sum(size.cast("long"))).first()[0] or 0) // TASK_BYTES))
+
+
 def _links(rows: DataFrame, percent: int, bins: int) -> DataFrame:
     """Links found inside each unit of ``rows`` (unit, id, label, size, tokens)."""
     return (
@@ -212,13 +219,11 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text: str = "
     a repeated row appears as often as it is there.  ``most`` bounds the sets that one
     prefix tree compares, not the size of a component.
     """
-    spark = docs.sparkSession
-    bins = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = 2 * bins
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
+    buckets = _pieces(source, F.octet_length("text"))
     gathered = (
         source.mapInArrow(lambda batches: _spread(batches, size, buckets), _ASKED)
-        .groupBy("bucket").applyInArrow(_answer, _ANSWERED)
+        .repartitionById(buckets, F.col("bucket").cast("int")).mapInArrow(_answer, _ANSWERED)
         .groupBy("block").applyInArrow(lambda t: _gather(t, percent), "id long, size long, name binary, tokens binary")
     )
     gathered = durable(gathered)
@@ -228,6 +233,7 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text: str = "
     parts = sets.select("id", "size", "tokens").where(100 * F.col("size") >= percent * (F.col("size") + 1)).mapInArrow(lambda batches: _parts(batches, percent), "part long, id long")
     first = parts.groupBy("part").agg(F.min("id").alias("b"), F.max("id").alias("top")).where("top > b")
     groups = components(parts.join(first, "part").select(F.col("id").alias("a"), "b"))
+    bins = _pieces(sets, F.octet_length("tokens"))
     linked = components(_group_links(sets.select("id", "size", "tokens"), groups, percent, most, bins))
     owners = (
         sets.select("name", "id").join(linked.withColumnRenamed("node", "id"), "id", "left")
