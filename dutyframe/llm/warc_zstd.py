@@ -102,24 +102,26 @@ def train_dictionary(samples: list[bytes], size: int = 65_536) -> bytes:
 
 
 def mark_revisits(pages: DataFrame, least: int = 100) -> DataFrame:
-    """Rows (page_id, digest, refers_to): of equal payloads of ``least`` bytes or more, all but the smallest id refer to it."""
+    """Distinct (page_id, digest, refers_to): of equal payloads of ``least`` bytes or more, all but the smallest id refer to it."""
     sums = pages.select("page_id", F.sha2("payload", 256).alias("digest"), (F.octet_length("payload") >= least).alias("long"))
     first = sums.where("long").groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return sums.where("long").join(first, "digest").where("page_id > first").select("page_id", F.col("first").alias("refers_to"))
+    return sums.where("long").join(first, "digest").where("page_id > first").select("page_id", "digest", F.col("first").alias("refers_to")).dropDuplicates()
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", samples: int = 200, archive_bytes: int = 64 << 20) -> None:
     """Write (page_id, url, payload) as archives into the new folder ``path``, one record per row.
 
-    A null payload is empty.  Pages need a unique integer id; rows without one are left
-    out.  The dictionary is trained on ``samples`` pages, chosen by a hash of their id; an
+    A null payload is empty.  Rows without an integer id are left out; rows that repeat one
+    have a record each.  The dictionary is trained on ``samples`` pages, chosen by a hash of their id; an
     archive holds about ``archive_bytes`` of payloads.
     """
     pages = pages.select("page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload")).where("page_id IS NOT NULL")
-    chosen = pages.select("page_id", F.substring("payload", 1, 32_768).alias("payload")).orderBy(F.xxhash64("page_id")).limit(samples).collect()
+    ids = [r[0] for r in pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(samples).collect()]
+    chosen = pages.where(F.col("page_id").isin(ids)).select("page_id", F.substring("payload", 1, 32_768)).limit(samples).collect()
     dictionary = train_dictionary([record(r[0], "https://", bytes(r[1]), "0" * 64, None, date) for r in chosen])
     total = pages.agg(F.sum(F.octet_length("payload").cast("long"))).first()[0] or 0
-    rows = pages.repartition(max(1, -(-total // archive_bytes)), "page_id").join(mark_revisits(pages), "page_id", "left")
+    rows = pages.withColumn("digest", F.sha2("payload", 256)).repartition(max(1, -(-total // archive_bytes)), "page_id")
+    rows = rows.join(mark_revisits(pages), ["page_id", "digest"], "left")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary), write_content_size=True, write_checksum=True)
@@ -128,7 +130,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
             for at in range(0, batch.num_rows, 200):
                 for r in batch.slice(at, 200).to_pylist():
                     payload = r["payload"]
-                    out.append(own.compress(record(r["page_id"], r["url"], payload, hashlib.sha256(payload).hexdigest(), r["refers_to"], date)))
+                    out.append(own.compress(record(r["page_id"], r["url"], payload, r["digest"], r["refers_to"], date)))
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["frame"])
                 out = []
 

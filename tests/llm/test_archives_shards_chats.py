@@ -27,6 +27,20 @@ def test_archives_give_back_every_page(spark, tmp_path):
         assert r.payload == (None if page in (5, 9) else payload)
 
 
+def test_rows_that_repeat_an_id_keep_their_own_payloads(spark, tmp_path):
+    body, other = b"<p>" + b"same " * 40, b"<p>" + b"other " * 40
+    pages = [(1, "u", body), (2, "u", body), (2, "u", body), (2, "u", other), (3, "u", other)]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, payload binary"), str(tmp_path / "archives"))
+    got = [(r.page_id, r.record_type, r.refers_to, r.payload_digest) for r in read_archives(spark, str(tmp_path / "archives")).collect()]
+    a, b = hashlib.sha256(body).hexdigest(), hashlib.sha256(other).hexdigest()
+    assert sorted(got, key=str) == sorted([(1, "response", None, a), (2, "revisit", 1, a), (2, "revisit", 1, a), (2, "response", None, b), (3, "revisit", 2, b)], key=str)
+
+
+def test_archives_of_an_empty_table(spark, tmp_path):
+    write_archives(spark.createDataFrame([], "page_id long, url string, payload binary"), str(tmp_path / "archives"))
+    assert read_archives(spark, str(tmp_path / "archives")).count() == 0
+
+
 def test_damaged_records_and_archives_are_refused():
     """The records are corrupted on purpose."""
     good = record(1, "u", b"body", hashlib.sha256(b"body").hexdigest(), None, "1970-01-01T00:00:00Z")
