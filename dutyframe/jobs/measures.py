@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dutyframe.functions.dates import parse_iso_date
 from dutyframe.operators import exact_scopes as es
 from dutyframe.operators import measures as ms
 from dutyframe.operators import name_candidates
+from dutyframe.session import shared_dir
+from dutyframe.sources.outputs import write_table
 from dutyframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -107,11 +111,13 @@ def exemption_relief(spark: SparkSession, root: str) -> DataFrame:
 
 
 def measure_trade_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Import value that each measure hits, in the calendar year before it starts."""
+    """Import value that each measure hits, in the calendar year before it starts; unknown partner names are listed in a file."""
+    raw, partners, aliases = _measures(spark, root), read_table(spark, root, "partner_countries"), read_table(spark, root, "partner_aliases")
+    unknown = name_candidates.unknown_names(raw.where(parse_iso_date("start_date").isNotNull()), partners, aliases)
+    path = write_table(unknown.orderBy("name"), f"{shared_dir(spark)}/unknown-partner-names-{uuid.uuid4().hex}", fmt="csv")
+    log.warning("partner names that no table knows are listed in %s", path)
     return es.measure_trade_coverage(
-        _measures(spark, root), read_table(spark, root, "import_records"), read_table(spark, root, "partner_countries"),
-        read_table(spark, root, "partner_aliases"), _tree(spark, root), _concordance(spark, root),
-    )
+        raw, read_table(spark, root, "import_records"), partners, aliases, _tree(spark, root), _concordance(spark, root))
 
 
 def partner_name_candidates(spark: SparkSession, root: str) -> DataFrame:

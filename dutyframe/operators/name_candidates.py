@@ -10,6 +10,13 @@ from dutyframe.operators.joins import broadcast_if_small
 from dutyframe.operators.measures import name_key, split_partners
 
 
+def unknown_names(raw: DataFrame, partners: DataFrame, aliases: DataFrame) -> DataFrame:
+    """(name, n_measures): partner names that neither the partners nor their aliases have; blank names don't count."""
+    named = split_partners(raw.select("id", "partners"), keep_empty=False).select("id", name_key("partner").alias("name_key")).dropDuplicates()
+    return named.join(partner_codes(partners, aliases), "name_key", "left_anti").groupBy(F.col("name_key").alias("name")).agg(
+        F.countDistinct("id").alias("n_measures"))
+
+
 def partner_name_candidates(raw: DataFrame, partners: DataFrame, aliases: DataFrame, most: int = 3) -> DataFrame:
     """(name, rank, i_iso3, distance, n_measures): the ``most`` partners with the nearest spellings.
 
@@ -17,9 +24,7 @@ def partner_name_candidates(raw: DataFrame, partners: DataFrame, aliases: DataFr
     partner's names and aliases.  Each distinct unknown name is compared with every known spelling,
     a dimension of some hundred rows, so the work grows with the unknown names alone.
     """
-    named = split_partners(raw.select("id", "partners"), keep_empty=False).select("id", name_key("partner").alias("name_key")).dropDuplicates()
-    unknown = named.join(partner_codes(partners, aliases), "name_key", "left_anti").groupBy(F.col("name_key").alias("name")).agg(
-        F.countDistinct("id").alias("n_measures"))
+    unknown = unknown_names(raw, partners, aliases)
     official = partners.where(F.col("i_iso3").isNotNull()).select("i_iso3", name_key("i_name").alias("spelling"))
     other = aliases.select("i_iso3", name_key("alias").alias("spelling")).join(official.select("i_iso3"), "i_iso3", "left_semi")
     spellings = official.unionByName(other).where(F.col("spelling").isNotNull()).dropDuplicates()
