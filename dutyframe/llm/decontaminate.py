@@ -3,7 +3,7 @@
 A seed reads the words at the kept positions of a mask and ignores the others, so a
 passage with some words replaced still has intact seeds.  Seeds of documents are
 first tested against a fixed-size bit table of all benchmark seeds; the few that
-pass are joined with the benchmark, and the texts are aligned around the hits.
+pass are joined with the benchmark, and each hit lays the whole passage over the text.
 """
 
 from __future__ import annotations
@@ -47,7 +47,8 @@ def _item_seeds(batches: Iterator[pa.RecordBatch], masks: tuple[str, ...]) -> It
         found, at = seeds(words, bounds, masks)
         owner = np.searchsorted(bounds, at, side="right") - 1
         rows = part.select(["item", "version"]).take(pa.array(owner))
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *rows.columns, pa.array(at - bounds[owner])], names=["seed", "item", "version", "place"])
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *rows.columns, pa.array(at - bounds[owner]), pa.array(np.diff(bounds)[owner])],
+                                         names=["seed", "item", "version", "place", "size"])
 
 
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +59,10 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _regions(batches: Iterator[pa.RecordBatch], masks: tuple[str, ...], table: np.ndarray, margin: int) -> Iterator[pa.RecordBatch]:
-    """Stretches of a document around seeds that the benchmark may have, with the words beside them."""
+    """Stretches of a document around seeds that the benchmark may have, with ``margin`` words on either side.
+
+    Seeds within ``margin`` words share a stretch, so all stretches of a text hold at most three times its words.
+    """
     span = max(map(len, masks))
     for part in blocks(batches, "text"):
         words, bounds = word_hashes(*column_bytes(part["text"]), WORD_CHARS)
@@ -70,7 +74,7 @@ def _regions(batches: Iterator[pa.RecordBatch], masks: tuple[str, ...], table: n
         hit = hit[np.argsort(at[hit], kind="stable")]
         found, at = found[hit], at[hit]
         owner = np.searchsorted(bounds, at, side="right") - 1
-        cuts = np.flatnonzero((np.diff(at) > span) | (np.diff(owner) > 0)) + 1
+        cuts = np.flatnonzero((np.diff(at) > span + margin) | (np.diff(owner) > 0)) + 1
         ids, out = part["id"], []
         for low, high in zip([0, *cuts], [*cuts, len(at)], strict=True) if len(at) else ():
             doc = owner[low]
@@ -116,30 +120,37 @@ def _verify(batches: Iterator[pa.RecordBatch], least: int, percent: int) -> Iter
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text", item_column: str = "item_id",
-                 item_text: str = "text", masks: tuple[str, ...] = MASKS, least: int = 12, percent: int = 80, margin: int = 64) -> DataFrame:
+                 item_text: str = "text", masks: tuple[str, ...] = MASKS, least: int = 12, percent: int = 80) -> DataFrame:
     """Rows (id, item, start_word, n_words, n_equal): the longest overlap of each document and benchmark item.
 
     An overlap is an aligned run of at least ``least`` words, or the whole item if it is
     shorter, of which ``percent`` in a hundred are equal; case and punctuation do not
     count.  Items of five words are found only unchanged; shorter ones, and null texts,
-    match nothing; rows with a null id are left out.
+    match nothing; rows with a null id are left out.  Documents that share an id count as
+    one, as do items: the longest overlap of any of them is returned.
     """
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("text")).where("item IS NOT NULL")
     items = items.withColumn("version", F.xxhash64("text")).dropDuplicates(["item", "version"])
     item_type, id_type = items.schema["item"].dataType.simpleString(), docs.schema[id_column].dataType.simpleString()
-    known = durable(items.mapInArrow(lambda b: _item_seeds(b, masks), f"seed long, item {item_type}, version long, place long"))
+    known = durable(items.mapInArrow(lambda b: _item_seeds(b, masks), f"seed long, item {item_type}, version long, place long, size long"))
     passages = items.mapInArrow(_item_words, f"item {item_type}, version long, passage binary")
     slots = known.select(F.explode(F.array(*[F.shiftright("seed", n).bitwiseAND((1 << _TABLE_BITS) - 1) for n in _SHIFTS])).alias("slot"))
     cells = slots.groupBy(F.shiftright("slot", 5).alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 31 as int))")).alias("bits")).toPandas()
     table = np.zeros(1 << _TABLE_BITS - 5, np.uint32)
     table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).astype(np.uint32)
     table = table.view(np.uint8)
+    longest = known.agg(F.max("size")).first()[0] or 0
     source = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    regions = durable(source.mapInArrow(lambda b: _regions(b, masks, table, margin), f"id {id_type}, start long, words binary, seeds array<long>, places array<long>")
+    regions = durable(source.mapInArrow(lambda b: _regions(b, masks, table, longest), f"id {id_type}, start long, words binary, seeds array<long>, places array<long>")
                       .withColumn("region", F.monotonically_increasing_id()))  # two regions near the beginning of a text may have the same start
     hits = regions.select("region", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select("region", F.col("s.seeds").alias("seed"), F.col("s.places").alias("at"))
-    aligned = hits.join(known, "seed").select("region", "item", "version", (F.col("at") - F.col("place")).alias("shift")).distinct()
-    checked = aligned.join(passages, ["item", "version"]).join(regions.select("region", "id", "start", "words"), "region").mapInArrow(
+    aligned = hits.join(known, "seed").select("region", "item", "version", "size", (F.col("at") - F.col("place")).alias("shift")).distinct()
+    # only the words under the passage go on, not the whole stretch
+    first, cut = F.greatest("shift", F.lit(0)), F.least("shift", F.lit(0))
+    under = aligned.join(regions.select("region", "id", "start", "words"), "region").select(
+        "id", "item", "version", (F.col("start") + first).alias("start"), cut.alias("shift"),
+        F.substring("words", (4 * first + 1).cast("int"), (4 * (F.col("size") + cut)).cast("int")).alias("words"))
+    checked = under.join(passages, ["item", "version"]).mapInArrow(
         lambda b: _verify(b, least, percent), f"id {id_type}, item {item_type}, start long, length long, equal long")
     best = checked.groupBy("id", "item").agg(F.max(F.struct("length", "equal", (-F.col("start")).alias("back"))).alias("m"))
     return best.select(F.col("id").alias(id_column), F.col("item").alias(item_column), (-F.col("m.back")).alias("start_word"),

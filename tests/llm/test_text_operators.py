@@ -107,6 +107,45 @@ def test_passages_after_a_stray_phrase_near_the_beginning_of_a_text(spark):
     assert sorted(map(tuple, contaminated(docs, items).collect())) == [(1, 1, 56, 25, 25), (1, 2, 81, 25, 25)]
 
 
+def longest_overlap(words: list[str], item: list[str], least: int = 12, percent: int = 80) -> tuple[int, int] | None:
+    """Length and equal words of the best run over all ways to lay ``item`` on ``words``."""
+    found = []
+    for shift in range(1 - len(item), len(words)):
+        low, high = max(0, shift), min(len(words), shift + len(item))
+        equal = [words[i] == item[i - shift] for i in range(low, high)]
+        for i in range(len(equal)):
+            for n in range(min(least, len(item)), len(equal) - i + 1):
+                same = sum(equal[i : i + n])
+                if 100 * same >= percent * n:
+                    found.append((n, same))
+    return max(found, default=None)
+
+
+def test_overlaps_equal_those_of_all_alignments(spark):
+    rng = random.Random(12)
+    items = {i: prose(rng, rng.choice([6, 9, 14, 30, 45])) for i in range(12)}
+    docs = {}
+    for d in range(60):
+        words = prose(rng, rng.randint(0, 20))
+        for i in rng.sample(range(12), rng.randint(0, 3)):
+            low = rng.randint(0, len(items[i]) // 3)
+            words += [w if rng.random() > 0.12 else "other" for w in items[i][low : len(items[i]) - rng.randint(0, 5)]] + prose(rng, rng.randint(0, 9))
+        docs[d] = words
+    want = {(d, i): best for d, words in docs.items() for i, item in items.items() if (best := longest_overlap(words, item))}
+    rows = [(d, " ".join(words), None) for d, words in docs.items()]
+    got = contaminated(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string"))
+    assert {(r[0], r[1]): (r[3], r[4]) for r in got.collect()} == want
+    assert len(want) > 40
+
+
+def test_a_long_passage_with_a_replaced_middle_is_one_overlap(spark):
+    rng = random.Random(13)
+    item = [f"{w}{i}" for i, w in enumerate(prose(rng, 400))]
+    text = " ".join(["before"] * 7 + item[:195] + ["other"] * 10 + item[205:] + ["after"] * 5)
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert [tuple(r) for r in contaminated(spark.createDataFrame([(1, text, None)], DOCS), items).collect()] == [(1, 1, 7, 400, 390)]
+
+
 @pytest.mark.parametrize(("n", "replaced"), [(6, 1), (7, 1), (8, 1), (9, 1), (10, 2), (11, 2), (12, 2), (15, 3), (20, 4)])
 def test_a_seed_stays_intact_wherever_words_are_replaced(n, replaced):
     kept = [{at + k for k, c in enumerate(mask) if c == "1"} for mask in MASKS for at in range(n - len(mask) + 1)]
