@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from dutyframe.llm.chat_snapshots import format_chats
 from dutyframe.llm.shard_shuffle import communication_matrix, shuffle_into_shards
 from dutyframe.llm.site_quality import score_quality
-from dutyframe.llm.spotsigs import compare_texts, likeness, signatures
+from dutyframe.llm.spotsigs import alike_fingerprints, compare_texts, fingerprint_text, likeness, signatures
 from dutyframe.llm.warc_zstd import parse_record, read_archive, read_archives, record, write_archives
 
 
@@ -73,12 +74,41 @@ def test_fingerprints(spark):
     texts = pa.array(["the cat sat on the mat", "The cat, sat on the MAT", "", None, "word", "!!", "a b"])
     own = signatures(texts)
     assert own[0].tolist() == own[1].tolist() and not len(own[2]) and not len(own[3]) and len(own[4]) == len(own[5]) == 1
-    assert likeness(np.array([1, 2, 3]), np.array([2, 3, 4])) == 0.5 and likeness(np.array([1]), np.arange(1, 9), least=0.5) == 0.0
+    assert likeness(np.array([1, 2, 3]), np.array([2, 3, 4])) == 0.5 and likeness(np.array([1]), np.arange(1, 9), percent=50) == 0.0
     rows = spark.createDataFrame([(1, "the red house is big", "the red house is small", "old")], "id long, text string, other string, near string")
     r = compare_texts(rows, "text", {"other": "near"}).first()
     assert r.id == 1 and 0 <= r.near < 1 and r.text_print != r.other_print
 
 
+@pytest.mark.parametrize("percent", [55, 80, 100])
+def test_alike_fingerprints_equal_all_pairs(spark, percent):
+    """Sets of 1 to 80 signatures around the threshold, with repeated rows and one signature that most have."""
+    rng = np.random.default_rng(3)
+    sets = [np.array([7], np.uint32)]
+    for _ in range(40):
+        base = rng.choice(5000, rng.choice([2, 5, 20, 80]), replace=False)
+        for _ in range(6):
+            cut = base[rng.random(len(base)) > 0.1]
+            sets.append(np.unique(np.append(cut, [7, *rng.choice(5000, rng.integers(0, 3))])).astype(np.uint32))
+    prints = {fingerprint_text(s): s for s in sets}
+    rows = [(p,) for p in [*prints, *prints, "", None]]
+    want = {(a, b): len(np.intersect1d(prints[a], prints[b])) / len(np.union1d(prints[a], prints[b])) for a, b in combinations(sorted(prints), 2)}
+    want = {pair: near for pair, near in want.items() if near >= percent / 100 - 1e-12}
+    got = alike_fingerprints(spark.createDataFrame(rows, "print string"), "print", percent).collect()
+    assert {(r.a, r.b): r.likeness for r in got} == want and len(got) == len(want)
+    assert len(want) > 60 or percent == 100
+
+
+def test_few_anchors_still_give_several_chains():
+    words = [f"word{i}" for i in range(40)]
+    plain, edited, repeated = signatures(pa.array([" ".join(words), " ".join(words[:30] + ["new"] * 10), "again " * 50]))
+    assert likeness(plain, edited) > 0.5 and 1 <= len(repeated) <= 3
+
+
+def test_no_fingerprints_give_no_pairs(spark):
+    assert alike_fingerprints(spark.createDataFrame([], "print string"), "print").count() == 0
+
+
 def test_snapshots_of_a_conversation_collapse(spark):
     """The chat turns are made up."""
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "")]
