@@ -102,7 +102,8 @@ def test_alike_fingerprints_equal_all_pairs(spark, percent):
 def test_few_anchors_still_give_several_chains():
     words = [f"word{i}" for i in range(40)]
     plain, edited, repeated = signatures(pa.array([" ".join(words), " ".join(words[:30] + ["new"] * 10), "again " * 50]))
-    assert likeness(plain, edited) > 0.5 and 1 <= len(repeated) <= 3
+    assert likeness(plain, edited) > 0.5
+    assert len(repeated) == 4  # three, two, one or no words follow
 
 
 def test_no_fingerprints_give_no_pairs(spark):
