@@ -11,6 +11,8 @@ between vintages by joining to a precomposed bridge of concordance paths.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,22 @@ MEASURE_COLUMNS = (
 # ---------------------------------------------------------------- tidy
 
 
+def with_clean_headers(raw: DataFrame) -> DataFrame:
+    """Columns named as in a typed table: ``Start Date`` and ``start-date`` become ``start_date``.
+
+    A name that comes up again gets a number (``notes``, ``notes_2``); the first keeps the plain one.
+    """
+    names = []
+    for header in raw.columns:
+        name = re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_") or "column"
+        number, free = 1, name
+        while free in names:
+            number += 1
+            free = f"{name}_{number}"
+        names.append(free)
+    return raw.toDF(*names)
+
+
 def declared_revision(c) -> Column:
     r = F.upper(strip(c))
     return F.when(r != "", r)
@@ -54,8 +72,9 @@ def declared_revision(c) -> Column:
 
 def tidy_measures(raw: DataFrame) -> DataFrame:
     """Typed measures: lower-case trimmed program/effect/rate_type, upper-case
-    revision (null when blank), ISO dates and decimal rates (null when bad)."""
-    return raw.select(
+    revision (null when blank), ISO dates and decimal rates (null when bad).
+    Headers may be as typed in the sheet."""
+    return with_clean_headers(raw).select(
         "id",
         "partners",
         parse_iso_date("start_date").alias("start_date"),
@@ -75,7 +94,7 @@ def unparsed_values(raw: DataFrame) -> DataFrame:
     def bad(text, parsed):
         return F.col(text).isNotNull() & (strip(text) != "") & parsed.isNull()
 
-    flags = raw.select(
+    flags = with_clean_headers(raw).select(
         "id", "start_date", "end_date", "rate_value",
         bad("start_date", parse_iso_date("start_date")).alias("bad_start"),
         bad("end_date", parse_iso_date("end_date")).alias("bad_end"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dutyframe.operators import imports as imp
 from dutyframe.operators.components import connected_labels
+from dutyframe.operators.measures import tidy_measures, unparsed_values, with_clean_headers
 from dutyframe.operators.name_candidates import partner_name_candidates
 from dutyframe.operators.notices import scanned_codes
 from dutyframe.operators.split_shares import fit_shares, trade_split_shares
@@ -110,3 +111,13 @@ def test_every_product_level_is_a_mean_over_lines(spark):
         ("heading", "0101"): value(2, 0.25, 0.2), ("heading", "0102"): value(1, None, 0.5), ("heading", "7208"): value(1, 0.9, 0.9),
         ("chapter", "01"): value(3, 0.25, 0.3), ("chapter", "72"): value(1, 0.9, 0.9), ("total", "all"): value(4, 4.6 / 8, 0.45)}
     assert {(r.n_hts8, r.tariff_weighted, r.tariff_simple) for r in rows if r.i_iso3 == "CUB"} == {(0, None, None)}
+
+
+def test_measure_sheets_may_have_typed_headers(spark):
+    headers = ["ID", "Partners", " Start Date", "end-date", "Program", "EFFECT", "Rate Type", "rate.value", "HS revision", "HS scope 1", "hs_scope_2", "Notes", "notes ", "?"]
+    row = ("a1", "Canada", "2020-01-05", "TBD", "P", " Adjust ", "adval", "25", "hs2017", "all", None, "x", "y", "z")
+    raw = spark.createDataFrame([row], ", ".join(f"`{h}` string" for h in headers))
+    assert with_clean_headers(raw).columns[-3:] == ["notes", "notes_2", "column"]
+    tidy = tidy_measures(raw).first()
+    assert (tidy.id, str(tidy.start_date), tidy.end_date, tidy.effect, float(tidy.rate_value), tidy.hs_revision) == ("a1", "2020-01-05", None, "adjust", 25.0, "HS2017")
+    assert unparsed_values(raw).first().bad_end
