@@ -199,7 +199,7 @@ def expand_items(items: DataFrame) -> DataFrame:
         "_k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / chunk).cast("bigint")))
     )
     # Spread the chunks of long ranges over tasks before generating codes.
-    chunks = chunks.repartition("id", "_k")
+    chunks = spread(chunks, "id", "_k")
     first = F.col("_lo") + F.col("_dir") * F.col("_k") * chunk
     last = F.col("_lo") + F.col("_dir") * F.least((F.col("_k") + 1) * chunk - 1, F.col("_n") - 1)
     codes = chunks.withColumn("_c", F.explode(F.sequence(first, last, F.col("_dir"))))
@@ -216,7 +216,7 @@ def expand_items(items: DataFrame) -> DataFrame:
 def measure_scope_codes(raw: DataFrame) -> DataFrame:
     """Distinct (id, level, code) of every measure's two scope strings."""
     codes = expand_items(scope_items(raw.select("id", "hs_scope_1", "hs_scope_2")))
-    return codes.select("id", "level", "code").dropDuplicates()
+    return spread(codes.select("id", "level", "code"), "id", "code").dropDuplicates()
 
 
 def range_errors(raw: DataFrame) -> DataFrame:
@@ -359,7 +359,7 @@ def row_codes(rows: DataFrame, *keep: str) -> DataFrame:
         "_row", *keep, "hs_scope_1", "hs_scope_2"
     )
     codes = expand_items(scope_items(listed).withColumn("id", F.col("_row")))
-    return codes.where(F.col("level") != "ALL").select("_row", *keep, "level", "code").dropDuplicates()
+    return spread(codes.where(F.col("level") != "ALL").select("_row", *keep, "level", "code"), "_row", "code").dropDuplicates()
 
 
 def anchor_scopes(rows: DataFrame, tree: DataFrame, concordance: DataFrame, narrow: bool = False) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from dutyframe.operators import measures as ms
 
 MEASURE = "id string, partners string, start_date string, end_date string, program string, effect string, rate_type string, " \
@@ -30,3 +32,9 @@ def test_expanded_codes_are_never_broadcast(spark):
     found = ms.anchored_scopes(measure(spark, "hs6: 010000-019999"), tree, links)
     assert [r.hts8 for r in found.collect()] == ["01012100"]
     assert not [p for p in broadcast_parts(found._jdf.queryExecution().executedPlan().toString()) if "Generate" in p]
+
+
+def test_codes_of_one_long_range_are_made_by_many_tasks(spark):
+    codes = ms.measure_scope_codes(measure(spark, "hs6: 010000-109999"))
+    assert codes.count() == 100_000
+    assert codes.select(F.spark_partition_id()).distinct().count() > 1
