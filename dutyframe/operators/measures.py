@@ -453,32 +453,49 @@ def materialize_lines(rows: DataFrame, tree: DataFrame, concordance: DataFrame,
     Returns (id, partner, quarter, program, effect, rate_type, rate_value,
     frac_of_quarter, hts8), distinct unless ``distinct`` is false.  The
     reductions take per-measure maxima and distinct counts, which repeated
-    rows do not change, so they skip that shuffle.
+    rows do not change, so they skip the work that keeps rows distinct.
     """
     q = quarter_rows(rows, cutoff)
-    listed = q.where(~F.col("all_scope"))
     lines = row_lines_by_vintage(rows, tree, concordance).withColumnRenamed("vintage", "quarter_vintage")
-    lines = spread(lines, "_row", "hts8")
-    listed = listed.join(lines, ["_row", "quarter_vintage"]).select(*LINE_COLUMNS)
+    if distinct:
+        return distinct_quarter_lines(q, lines, tree)
+    key = ["_row", "quarter_vintage"]
+    listed = merged(spread(q.where(~F.col("all_scope")), *key)).join(spread(lines, *key), key)
     wild = wildcard_quarter_lines(q.where(F.col("all_scope")), tree)
-    out = listed.unionByName(wild.select(*LINE_COLUMNS))
-    return out.dropDuplicates() if distinct else out
+    return listed.select(*LINE_COLUMNS).unionByName(wild.select(*LINE_COLUMNS))
+
+
+def distinct_quarter_lines(quarters: DataFrame, lines: DataFrame, tree: DataFrame) -> DataFrame:
+    """Distinct ``LINE_COLUMNS`` of quarter rows and the ``lines`` (_row, quarter_vintage, hts8) they list.
+
+    Quarter rows with equal terms are put together, and so are the lines of the measure rows
+    behind them, before the two are crossed: the result, far larger than both, is never shuffled.
+    """
+    terms = [c for c in LINE_COLUMNS if c != "hts8"]
+    row = F.when(~F.col("all_scope"), F.col("_row"))
+    held = quarters.groupBy(*terms, "quarter_vintage").agg(F.array_sort(F.collect_set(row)).alias("rows"), F.bool_or("all_scope").alias("wild"))
+    key = ["rows", "quarter_vintage"]
+    listing = held.where(F.size("rows") > 0)
+    found = merged(listing.select(*key).dropDuplicates().withColumn("_row", F.explode("rows"))).join(lines, ["_row", "quarter_vintage"])
+    known = tree_lines(tree).select(F.col("vintage").alias("quarter_vintage"), "hts8", F.lit(True).alias("in_tree"))
+    found = merged(found.select(*key, "hts8").dropDuplicates()).join(known, ["quarter_vintage", "hts8"], "left")
+    listed = merged(spread(listing, *key)).join(spread(found, *key), key).where(~F.col("wild") | F.col("in_tree").isNull())
+    everything = wildcard_quarter_lines(held.where("wild"), tree)
+    return listed.select(*LINE_COLUMNS).unionByName(everything.select(*LINE_COLUMNS))
 
 
 def wildcard_quarter_lines(wild_quarters: DataFrame, tree: DataFrame) -> DataFrame:
     """Wildcard quarter rows crossed with every line of the quarter's vintage.
 
     The join key (the vintage) has three values, so it must not be a plain
-    shuffle join.  The quarter rows of wildcard measures (hand-coded rows x
-    partners x quarters) are broadcast against the hash-spread tree lines
-    when they are small; beyond that the lines are spread over buckets and
-    the quarter rows repeated per bucket, so the output is produced by many
-    tasks either way.
+    shuffle join.  The lines are bounded by the code space and broadcast when
+    they are small, while the quarter rows, which grow with the measures, are
+    spread over tasks; each output row is made where its quarter row is.
     """
-    lines = tree_lines(tree)
-    buckets = max(1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    out = spread_join(lines, wild_quarters, "vintage", "quarter_vintage", "hts8", buckets)
-    return out.drop(lines["vintage"])
+    n = int(tree.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = clean_tree(tree).select("vintage", "hts8").dropDuplicates()
+    quarters = spread(wild_quarters, *wild_quarters.columns)
+    return spread_join(quarters, lines, "quarter_vintage", "vintage", "id", n).drop("vintage")
 
 
 def materialized_lines(raw: DataFrame, tree: DataFrame, concordance: DataFrame, cutoff: str = CUTOFF) -> DataFrame:

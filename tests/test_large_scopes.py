@@ -38,3 +38,12 @@ def test_codes_of_one_long_range_are_made_by_many_tasks(spark):
     codes = ms.measure_scope_codes(measure(spark, "hs6: 010000-109999"))
     assert codes.count() == 100_000
     assert codes.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_quarters_of_measures_are_never_broadcast(spark):
+    tree = spark.createDataFrame([("HS2017", "010121", "01012100"), ("HS2017", "010122", "01012200")], "vintage string, hs6 string, hts8 string")
+    links = spark.createDataFrame([], "from_vintage string, to_vintage string, hs6_from string, hs6_to string")
+    raw = measure(spark, "all").unionByName(measure(spark, "01012100, 99999999")).withColumn("end_date", F.lit("2018-04-01"))
+    found = ms.materialized_lines(raw, tree, links)
+    assert sorted(r.hts8 for r in found.collect()) == ["01012100", "01012200", "99999999"]
+    assert not [p for p in broadcast_parts(found._jdf.queryExecution().executedPlan().toString()) if "Generate" in p]
