@@ -508,7 +508,7 @@ def wildcard_lines(raw: DataFrame, tree: DataFrame, cutoff: str = CUTOFF) -> Dat
     dated = measure_rows(raw).where("all_scope").select("id", "start_date", "end_date")
     q = explode_quarters(dated, cutoff).withColumn("quarter_vintage", vintage_at("quarter"))
     q = q.select("id", "quarter", "quarter_vintage").dropDuplicates()
-    return wildcard_quarter_lines(q, tree).select("id", "quarter", "hts8").dropDuplicates()
+    return wildcard_quarter_lines(q, tree).select("id", "quarter", "hts8")
 
 
 # ---------------------------------------------------------------- reductions

@@ -47,3 +47,11 @@ def test_quarters_of_measures_are_never_broadcast(spark):
     found = ms.materialized_lines(raw, tree, links)
     assert sorted(r.hts8 for r in found.collect()) == ["01012100", "01012200", "99999999"]
     assert not [p for p in broadcast_parts(found._jdf.queryExecution().executedPlan().toString()) if "Generate" in p]
+
+
+def test_wildcard_lines_are_not_shuffled_once_made(spark):
+    tree = spark.createDataFrame([("HS2017", "010121", "01012100")] * 2, "vintage string, hs6 string, hts8 string")
+    found = ms.wildcard_lines(measure(spark, "all").unionByName(measure(spark, "all products")).withColumn("end_date", F.lit("2018-04-01")), tree)
+    assert [r.hts8 for r in found.collect()] == ["01012100"]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert not any(step in plan.split("BroadcastHashJoin")[0] for step in ("Aggregate", "Exchange"))
