@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dutyframe.functions.dates import vintage_at
 from dutyframe.operators import measures as ms
 from dutyframe.operators.exact_scopes import listed_lines, partner_codes
-from dutyframe.operators.joins import broadcast_if_small, spread
+from dutyframe.operators.joins import broadcast_if_small, merged, spread
 from dutyframe.session import durable
 
 TERMS = ("shifter_adval", "ov_share", "ov_rate")
@@ -59,6 +59,68 @@ def combine_terms(contributions: DataFrame) -> DataFrame:
         F.sum("shifter_adval").alias("shifter_adval"), F.max("ov_share").alias("ov_share"), F.max("ov_rate").alias("ov_rate"))
 
 
+def held_parts(held: DataFrame) -> DataFrame:
+    """What each held row adds to its partner's terms in a quarter: an ``amount`` and a ``share`` of the quarter.
+
+    A measure counts once in each ``channel``: a program under one partner name, or all overrides (``replaces``).
+    """
+    replaces = F.col("effect") == "override"
+    return held.select(
+        "_row", "vintage", "all_scope", "i_iso3", "quarter", replaces.alias("replaces"),
+        F.when(replaces, F.lit(0).cast("long")).otherwise(F.xxhash64("partner", "program")).alias("channel"), F.xxhash64("id").alias("measure"),
+        (F.col("rate_value") * F.col("frac_of_quarter")).alias("amount"), F.col("frac_of_quarter").alias("share"), (F.col("effect") == "exemption").alias("exempt"))
+
+
+def channel_rate(amount: str, exempt: Column) -> Column:
+    """The surcharge of a channel with this sum: 0 under an exemption; null for overrides."""
+    return F.when(~F.col("replaces"), F.when(exempt, 0.0).otherwise(F.coalesce(amount, F.lit(0.0))))
+
+
+def listed_terms(held: DataFrame, lines: DataFrame, tree_lines: DataFrame) -> DataFrame:
+    """(quarter, hts8, adj): the terms of each partner on the ``lines`` (_row, vintage, hts8) that measures list.
+
+    All-products measures are summed up per partner and quarter first and meet the listed ones
+    as sums, so no line is crossed with each of them.  Where a measure has both kinds of rows, its
+    listed ones count with what they add to the others.  The rows of a line are brought together
+    while partners and quarters still lie in arrays; they are spread out where they are added up.
+    """
+    parts, channel = held_parts(held), ["i_iso3", "quarter", "replaces", "channel"]
+    highest = [F.max("amount").alias("amount"), F.max("share").alias("share"), F.bool_or("exempt").alias("exempt")]
+    sums = [F.sum("amount").alias("amount"), F.sum("share").alias("share"), F.bool_or("exempt").alias("exempt")]
+    everywhere = durable(parts.where("all_scope").groupBy(*channel, "measure").agg(*highest))
+    usual = durable(everywhere.groupBy(*channel).agg(*sums).withColumn("rate", channel_rate("amount", F.col("exempt"))))
+
+    also = everywhere.select(*channel, "measure", F.col("amount").alias("all_amount"), F.col("share").alias("all_share"))
+    met = usual.select(*channel, F.col("amount").alias("met_amount"), F.col("exempt").alias("met_exempt"), F.col("rate").alias("met_rate"))
+    listed = parts.where("NOT all_scope").join(also, [*channel, "measure"], "left").join(met, channel, "left")
+    others = ["all_amount", "all_share", "met_amount", "met_exempt", "met_rate"]
+    rows = listed.groupBy("_row", "vintage", "measure").agg(F.collect_list(F.struct(*channel, "amount", "share", "exempt", *others)).alias("parts"))
+
+    placed = merged(lines.join(tree_lines.withColumn("in_tree", F.lit(True)), ["vintage", "hts8"], "left")).join(rows, ["_row", "vintage"])
+    placed = spread(placed.select("hts8", "in_tree", "measure", "parts"), "hts8").select("hts8", "in_tree", "measure", F.inline("parts"))
+    placed = placed.withColumns({c: F.when(F.col("in_tree"), F.col(c)) for c in others})
+    cell = ["quarter", "hts8", "i_iso3", "in_tree"]
+    per_measure = placed.groupBy(*cell, "replaces", "channel", "measure").agg(*highest, *[F.max(c).alias(c) for c in others])
+    beyond = {c: F.when(F.col(f"all_{c}").isNull(), F.col(c)).otherwise(F.greatest(F.col(c) - F.col(f"all_{c}"), F.lit(0.0))) for c in ("amount", "share")}
+    per_channel = per_measure.withColumns(beyond).groupBy(*cell, "replaces", "channel").agg(*sums, *[F.max(c).alias(c) for c in others[2:]])
+    total = F.coalesce(F.col("amount") + F.col("met_amount"), "amount", "met_amount")
+    per_channel = per_channel.withColumn("total", total).withColumn("rate", channel_rate("total", F.col("exempt") | F.coalesce("met_exempt", F.lit(False))))
+    override = lambda c: F.max(F.when(F.col("replaces"), F.col(c))).alias(c)
+    own = per_channel.groupBy(*cell).agg(
+        F.sum("rate").alias("rate"), F.sum("met_rate").alias("met_rate"), F.count_if(F.col("met_rate") != 0).alias("n_met"), override("amount"), override("share"))
+
+    everything = usual.groupBy("i_iso3", "quarter").agg(
+        F.sum("rate").alias("all_rate"), F.count_if(F.col("rate") != 0).alias("n_all"), override("amount").alias("all_amount"), override("share").alias("all_share"))
+    own = own.join(F.broadcast(everything.withColumn("in_tree", F.lit(True))), ["i_iso3", "quarter", "in_tree"], "left")
+    # without a channel left, the rest is 0 and not what rounding makes of it
+    rest = F.when(F.col("n_all") > F.col("n_met"), F.col("all_rate") - F.coalesce("met_rate", F.lit(0.0))).when(F.col("all_rate").isNotNull(), 0.0)
+    both = lambda c: F.coalesce(F.col(c) + F.col(f"all_{c}"), c, f"all_{c}")
+    own = own.select("quarter", "hts8", "i_iso3", F.coalesce(F.col("rate") + rest, "rate", rest).alias("shifter_adval"), both("share").alias("share"), both("amount").alias("amount"))
+    terms = own.withColumn("ov_share", F.when(F.col("share").isNotNull(), F.least("share", F.lit(1.0)))).withColumn("ov_rate", F.when(F.col("share") > 0, F.col("amount") / F.col("share")))
+    entry = F.struct("i_iso3", F.struct(*TERMS).alias("terms"))
+    return terms.groupBy("quarter", "hts8").agg(F.map_from_entries(F.collect_list(entry)).alias("adj"))
+
+
 def build_adjustments(measures: DataFrame, tree: DataFrame, concordance: DataFrame, partners: DataFrame,
                       aliases: DataFrame | None = None, exact_lines: bool = False, quarters: list | None = None, cutoff: str = ms.CUTOFF) -> Adjustments:
     """What the measures add to or put in place of the schedule rates.
@@ -71,15 +133,9 @@ def build_adjustments(measures: DataFrame, tree: DataFrame, concordance: DataFra
     codes = ms.partner_name_index(partners) if aliases is None else partner_codes(partners, aliases)
     held = partner_quarters(rows, codes, cutoff)
     held = durable(held if quarters is None else held.where(F.col("quarter").isin(quarters)))
-    lines = (listed_lines if exact_lines else ms.row_lines_by_vintage)(rows, tree, concordance)
-    listed = durable(held.where(~F.col("all_scope")).join(spread(lines, "_row", "hts8"), ["_row", "vintage"]))
-    all_products, tree_lines = held.where("all_scope"), durable(ms.tree_lines(tree))
-
-    touched = listed.select("i_iso3", "quarter", "vintage", "hts8").dropDuplicates().join(tree_lines, ["vintage", "hts8"], "left_semi")
-    also = touched.join(all_products.drop("vintage"), ["i_iso3", "quarter"])
-    entry = F.struct("i_iso3", F.struct(*TERMS).alias("terms"))
-    by_line = combine_terms(listed.unionByName(also)).groupBy("quarter", "hts8").agg(F.map_from_entries(F.collect_list(entry)).alias("adj"))
-    defaults = combine_terms(all_products.withColumn("hts8", F.lit("any"))).drop("hts8")
+    lines, tree_lines = (listed_lines if exact_lines else ms.row_lines_by_vintage)(rows, tree, concordance), durable(ms.tree_lines(tree))
+    by_line = listed_terms(held, lines, tree_lines)
+    defaults = combine_terms(held.where("all_scope").withColumn("hts8", F.lit("any"))).drop("hts8")
     return Adjustments(durable(by_line), durable(defaults), tree_lines)
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dutyframe.operators import measures as ms
-from dutyframe.plans.adjustments import attach_adjustments, build_adjustments, combine_terms, with_terms
+from dutyframe.plans.adjustments import attach_adjustments, build_adjustments, combine_terms, listed_terms, with_terms
 from dutyframe.sources.tables import read_table
 
 MEASURE = "id string, partners string, start_date string, end_date string, program string, effect string, rate_type string, " \
@@ -79,3 +79,17 @@ def test_defaults_equal_the_full_expansion(spark, data_dir, folder):
     rounded = lambda df: df.select("quarter", "hts8", "i_iso3", *[F.round(c, 9).alias(c) for c in ("shifter_adval", "ov_share", "ov_rate")])
     assert both.count() == full.count() > 1000
     assert rounded(full).exceptAll(rounded(both)).isEmpty()
+
+
+def test_all_products_measures_meet_listed_ones_as_sums(spark):
+    """However many all-products measures a partner has, a listed line gets one row of them."""
+    many = [(f"w{i}", "Aland", "2018-01-01", "2018-04-01", "steel", "adjust", "0.10", "all") for i in range(30)]
+    held = spark.createDataFrame(
+        [(1, "HS2017", False, "m", 0.2, "adjust")] + [(2 + i, "HS2017", True, m[0], 0.1, "adjust") for i, m in enumerate(many)],
+        "_row long, vintage string, all_scope boolean, id string, rate_value double, effect string")
+    held = held.withColumns({"i_iso3": F.lit("AAA"), "partner": F.lit("Aland"), "program": F.lit("steel"), "frac_of_quarter": F.lit(1.0), "quarter": F.lit("2018-01-01").cast("date")})
+    lines = spark.createDataFrame([(1, "HS2017", "01012200")], "_row long, vintage string, hts8 string")
+    found = listed_terms(held, lines, lines.select("vintage", "hts8")).collect()
+    assert len(found) == 1 and found[0].adj["AAA"].shifter_adval == pytest.approx(3.2)
+    exempt = terms(spark, [*many[:3], ("x", "Aland", "2018-01-01", None, "steel", "exemption", None, "01012200")])
+    assert exempt["AAA", "01012200"][0] == 0.0
