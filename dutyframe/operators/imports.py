@@ -8,6 +8,8 @@ join, so joins see one row per line or per partner rather than per record.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -201,11 +203,14 @@ def late_and_repeated(imports: DataFrame, grace_days: int = 90) -> DataFrame:
 
 
 def approx_partners_per_line(imports: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct partner codes per (year, hts8); record count exact."""
+    """HyperLogLog estimate of distinct partner codes per (year, hts8); record count exact.
+
+    The sketches grow with the partners they have seen, so a task can hold those of many lines.
+    """
+    lg_k = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     rows = with_codes(records_once(imports.select("record_id", "year", "commodity", "cty_code")))
-    return rows.groupBy("year", "hts8").agg(
-        F.approx_count_distinct("cty_code", rsd).alias("approx_partners"), F.count("*").alias("n_records")
-    )
+    return rows.groupBy("year", "hts8").agg(F.hll_sketch_agg("cty_code", lg_k).alias("partners"), F.count("*").alias("n_records")).select(
+        "year", "hts8", F.hll_sketch_estimate("partners").alias("approx_partners"), "n_records")
 
 
 def approx_value_quantiles(imports: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -86,3 +86,11 @@ def test_approx_partners_per_line(spark, data_dir):
         assert err <= 0.15
         close += err <= 0.05
     assert close >= 0.95 * len(got)
+
+
+def test_partner_counts_keep_small_sketches(spark):
+    """Lines with few partners must not each hold a full-size sketch; the records are made up."""
+    rows = [(1, 2020, 101210000.0, "1000"), (2, 2020, 101210000.0, "2000"), (2, 2020, 101210000.0, "2000"), (3, 2021, 101210000.0, None)]
+    found = imp.approx_partners_per_line(spark.createDataFrame(rows, "record_id long, year int, commodity double, cty_code string"))
+    assert {(r.year, r.hts8, r.approx_partners, r.n_records) for r in found.collect()} == {(2020, "01012100", 2, 2), (2021, "01012100", 0, 1)}
+    assert "hllsketchagg" in found._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
