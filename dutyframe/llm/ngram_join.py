@@ -186,17 +186,20 @@ def _group_links(sets: DataFrame, groups: DataFrame, percent: int, most: int, bi
     component are then compared with all other blocks.
     """
     counts = groups.groupBy("root").agg(F.count("*").alias("n"))
-    rows = (
-        sets.join(groups.withColumnRenamed("node", "id"), "id").join(counts, "root")
+    # sets are dealt by their ids; their n-grams follow once, to where they are compared
+    placed = durable(
+        groups.withColumnRenamed("node", "id").join(counts, "root")
         .withColumn("blocks", F.ceil(F.col("n") / most).cast("long"))
         .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
         .withColumn("anchor", (F.col("blocks") > 1) & (F.pmod(F.xxhash64("id", F.lit("anchor")), F.ceil(F.col("n") / (most // 8 + 1))) == 0))
     )
-    dealt = rows.withColumn("at", F.explode(F.when(F.col("anchor"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("own"))))
-    first = durable(_links(dealt.select(F.xxhash64("root", "at").alias("unit"), "id", F.col("id").alias("label"), "size", "tokens"), percent, bins))
-    large = durable(rows.where("blocks > 1").select("root", "id", "size", "tokens", "blocks", "own"))
-    if large.isEmpty():
+    at = F.explode(F.when(F.col("anchor"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("own")))
+    dealt = placed.withColumn("at", at).select("id", F.xxhash64("root", "at").alias("unit"))
+    first = durable(_links(sets.join(dealt, "id").select("unit", "id", F.col("id").alias("label"), "size", "tokens"), percent, bins))
+    spread_out = placed.where("blocks > 1").select("root", "id", "blocks", "own")
+    if spread_out.isEmpty():
         return first
+    large = durable(sets.join(spread_out, "id"))
     large = large.join(components(first).withColumnRenamed("node", "id").withColumnRenamed("root", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
     main = large.groupBy("root", "label").count().groupBy("root").agg(F.max_by("label", "count").alias("main"))
     rest = large.join(main, "root").where("label <> main")
