@@ -20,6 +20,9 @@ from dutyframe.operators.joins import broadcast_if_small, merged, spread
 from dutyframe.session import durable
 
 TERMS = ("shifter_adval", "ov_share", "ov_rate")
+# What measures add to lines is summed up in several steps within a task.  With this many
+# rows at most, on average, the sums stay in memory.
+TASK_ROWS = 250_000
 
 
 class Adjustments(NamedTuple):
@@ -76,13 +79,22 @@ def channel_rate(amount: str, exempt: Column) -> Column:
     return F.when(~F.col("replaces"), F.when(exempt, 0.0).otherwise(F.coalesce(amount, F.lit(0.0))))
 
 
+def tasks_for(lines: DataFrame, rows: DataFrame) -> int:
+    """Into how many tasks to deal ``lines`` when each gets all ``parts`` of its row in ``rows``."""
+    sizes = rows.select("_row", "vintage", F.size("parts").cast("long").alias("n_parts"))
+    met = lines.groupBy("_row", "vintage").agg(F.count("*").alias("n_lines")).join(sizes, ["_row", "vintage"])
+    total = met.agg(F.sum(F.col("n_lines") * F.col("n_parts"))).first()[0] or 0
+    return max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // TASK_ROWS))
+
+
 def listed_terms(held: DataFrame, lines: DataFrame, tree_lines: DataFrame) -> DataFrame:
     """(quarter, hts8, adj): the terms of each partner on the ``lines`` (_row, vintage, hts8) that measures list.
 
     All-products measures are summed up per partner and quarter first and meet the listed ones
     as sums, so no line is crossed with each of them.  Where a measure has both kinds of rows, its
     listed ones count with what they add to the others.  The rows of a line are brought together
-    while partners and quarters still lie in arrays; they are spread out where they are added up.
+    while partners and quarters still lie in arrays; they are spread out where they are added up,
+    in as many tasks as it takes to hold the sums in memory.
     """
     parts, channel = held_parts(held), ["i_iso3", "quarter", "replaces", "channel"]
     highest = [F.max("amount").alias("amount"), F.max("share").alias("share"), F.bool_or("exempt").alias("exempt")]
@@ -94,10 +106,11 @@ def listed_terms(held: DataFrame, lines: DataFrame, tree_lines: DataFrame) -> Da
     met = usual.select(*channel, F.col("amount").alias("met_amount"), F.col("exempt").alias("met_exempt"), F.col("rate").alias("met_rate"))
     listed = parts.where("NOT all_scope").join(also, [*channel, "measure"], "left").join(met, channel, "left")
     others = ["all_amount", "all_share", "met_amount", "met_exempt", "met_rate"]
-    rows = listed.groupBy("_row", "vintage", "measure").agg(F.collect_list(F.struct(*channel, "amount", "share", "exempt", *others)).alias("parts"))
+    rows = durable(listed.groupBy("_row", "vintage", "measure").agg(F.collect_list(F.struct(*channel, "amount", "share", "exempt", *others)).alias("parts")))
 
-    placed = merged(lines.join(tree_lines.withColumn("in_tree", F.lit(True)), ["vintage", "hts8"], "left")).join(rows, ["_row", "vintage"])
-    placed = spread(placed.select("hts8", "in_tree", "measure", "parts"), "hts8").select("hts8", "in_tree", "measure", F.inline("parts"))
+    lines = durable(lines.join(tree_lines.withColumn("in_tree", F.lit(True)), ["vintage", "hts8"], "left"))
+    placed = merged(lines).join(rows, ["_row", "vintage"]).select("hts8", "in_tree", "measure", "parts")
+    placed = placed.repartition(tasks_for(lines, rows), "hts8").select("hts8", "in_tree", "measure", F.inline("parts"))
     placed = placed.withColumns({c: F.when(F.col("in_tree"), F.col(c)) for c in others})
     cell = ["quarter", "hts8", "i_iso3", "in_tree"]
     per_measure = placed.groupBy(*cell, "replaces", "channel", "measure").agg(*highest, *[F.max(c).alias(c) for c in others])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dutyframe.operators import measures as ms
+from dutyframe.plans import adjustments
 from dutyframe.plans.adjustments import attach_adjustments, build_adjustments, combine_terms, listed_terms, with_terms
 from dutyframe.sources.tables import read_table
 
@@ -93,3 +94,11 @@ def test_all_products_measures_meet_listed_ones_as_sums(spark):
     assert len(found) == 1 and found[0].adj["AAA"].shifter_adval == pytest.approx(3.2)
     exempt = terms(spark, [*many[:3], ("x", "Aland", "2018-01-01", None, "steel", "exemption", None, "01012200")])
     assert exempt["AAA", "01012200"][0] == 0.0
+
+
+def test_sums_on_lines_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(adjustments, "TASK_ROWS", 10)
+    lines = spark.createDataFrame([(1, "HS2017", f"0101{k:04d}") for k in range(40)] + [(2, "HS2017", "01010000")], "_row long, vintage string, hts8 string")
+    rows = spark.createDataFrame([(1, "HS2017", [1, 2, 3]), (2, "HS2017", [4])], "_row long, vintage string, parts array<int>")
+    assert adjustments.tasks_for(lines, rows) == 13
+    assert adjustments.tasks_for(lines.where("_row = 2"), rows) == int(spark.conf.get("spark.sql.shuffle.partitions"))
