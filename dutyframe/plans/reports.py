@@ -94,9 +94,12 @@ def adjusted_lines(lines: DataFrame, partners: DataFrame, scheme_members: DataFr
 
 def partner_exposure(lines: DataFrame, weights: DataFrame, partners: DataFrame, scheme_members: DataFrame,
                      defaults: DataFrame | None = None) -> DataFrame:
-    """Mean tariff per partner and quarter over all lines, simple and weighted by the lines' mean annual imports."""
+    """Mean tariff per partner and quarter over all lines, simple and weighted by the lines' mean annual imports.
+
+    ``lines`` come from ``adjustments.attach_adjustments`` and stay in the partitions they have there.
+    """
     value = weights.select("hts8", "w8_main").dropDuplicates(["hts8"])
-    rows = spread(lines.join(broadcast_if_small(value), "hts8", "left"), "quarter", "hts8")
+    rows = lines.join(broadcast_if_small(value), "hts8", "left")
     grid = panels.build_hts8_panel(rows, partners, scheme_members, defaults, keep=("w8_main",))
     return weighted_rollup(
         grid, ["i_iso3", "quarter"],

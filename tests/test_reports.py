@@ -71,3 +71,9 @@ def test_hs6_panel_from_stored_panel(spark, world, tmp_path):
     write_panel(panel.selectExpr("* except (hts8)", "cast(null as string) as hts8"), broken)
     with pytest.raises(Exception, match="stored panel row without hts8"):
         panels.hs6_from_stored_panel(spark, broken, weights, links).collect()
+
+
+def test_exposure_leaves_lines_in_their_partitions(spark, world):
+    weights = spark.createDataFrame([("72081000", 30.0), ("72082000", 10.0)], "hts8 string, w8_main double")
+    plan = reports.partner_exposure(world[0].repartition(3, "quarter", "hts8"), weights, *world[1:])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1
