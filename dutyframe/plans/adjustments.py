@@ -17,7 +17,7 @@ from dutyframe.functions.dates import vintage_at
 from dutyframe.operators import measures as ms
 from dutyframe.operators.exact_scopes import listed_lines, partner_codes
 from dutyframe.operators.joins import broadcast_if_small, merged, spread
-from dutyframe.session import durable
+from dutyframe.session import compact, durable
 
 TERMS = ("shifter_adval", "ov_share", "ov_rate")
 # What measures add to lines is summed up in several steps within a task.  With this many
@@ -108,7 +108,7 @@ def listed_terms(held: DataFrame, lines: DataFrame, tree_lines: DataFrame) -> Da
     others = ["all_amount", "all_share", "met_amount", "met_exempt", "met_rate"]
     rows = durable(listed.groupBy("_row", "vintage", "measure").agg(F.collect_list(F.struct(*channel, "amount", "share", "exempt", *others)).alias("parts")))
 
-    lines = durable(lines.join(tree_lines.withColumn("in_tree", F.lit(True)), ["vintage", "hts8"], "left"))
+    lines = compact(lines.join(tree_lines.withColumn("in_tree", F.lit(True)), ["vintage", "hts8"], "left"))
     placed = merged(lines).join(rows, ["_row", "vintage"]).select("hts8", "in_tree", "measure", "parts")
     placed = placed.repartition(tasks_for(lines, rows), "hts8").select("hts8", "in_tree", "measure", F.inline("parts"))
     placed = placed.withColumns({c: F.when(F.col("in_tree"), F.col(c)) for c in others})
@@ -149,7 +149,7 @@ def build_adjustments(measures: DataFrame, tree: DataFrame, concordance: DataFra
     lines, tree_lines = (listed_lines if exact_lines else ms.row_lines_by_vintage)(rows, tree, concordance), durable(ms.tree_lines(tree))
     by_line = listed_terms(held, lines, tree_lines)
     defaults = combine_terms(held.where("all_scope").withColumn("hts8", F.lit("any"))).drop("hts8")
-    return Adjustments(durable(by_line), durable(defaults), tree_lines)
+    return Adjustments(compact(by_line), durable(defaults), tree_lines)
 
 
 def attach_adjustments(lines: DataFrame, adjustments: Adjustments) -> DataFrame:

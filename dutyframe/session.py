@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,11 +68,24 @@ def durable(df: DataFrame) -> DataFrame:
     recomputing everything upstream.  The shuffle files behind it, which nobody
     reads again, are removed at once, so a long job holds those of one step.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
+    shared_dir(df.sparkSession)
+    with _freed_shuffles(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
+
+
+def compact(df: DataFrame) -> DataFrame:
+    """Like ``durable``, for large tables: stored as compressed Parquet, which takes a fraction of a checkpoint's disk."""
+    path = f"{shared_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    with _freed_shuffles(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(FREE_SHUFFLES, "false")
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        return df.select("*").checkpoint(eager=True)
+        yield
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
